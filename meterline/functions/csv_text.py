@@ -4,8 +4,9 @@ The format: comma separated; a field in double quotes may hold commas and line f
 ``""`` inside it is one quote; a record ends at a line feed outside quotes; the final line
 feed is optional.  Records are found with one regular expression whose matches must cover
 the whole text; any character left over (an unclosed quote, a stray quote) makes the text
-malformed.  Blank lines hold no record.  Quantifiers are possessive, so a long field or an
-unclosed quote is scanned once, without backtracking.
+malformed.  Blank lines hold no record.  The quoted-field pattern is written as runs of
+non-quote characters separated by doubled quotes, with possessive quantifiers, so a long
+field or an unclosed quote is scanned once, without backtracking or deep recursion.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'(?:"(?:[^"]|"")*+"|[^,"\n]*+)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\n]*+)'
 RECORD = r"(" + FIELD + r"(?:," + FIELD + r")*+)\n"
 FIELD_WITH_COMMA = r"(" + FIELD + r"),"
 

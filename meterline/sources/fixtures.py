@@ -136,26 +136,29 @@ def classify_files(
         .when(F.col("format") == "csv", F.when(csv_ok, F.lit(LOADED)).otherwise(F.lit(MALFORMED)))
         .otherwise(F.lit(UNSUPPORTED))
     )
-    data = csv_text.data_records(parsed)
-    count = F.when(F.col("format") == "json", F.size(elements)).when(F.col("format") == "csv", F.size(data))
+    count = F.when(F.col("format") == "json", F.size(elements)).when(
+        F.col("format") == "csv", F.size(csv_text.data_records(parsed))
+    )
 
+    classified = staged.select(*keep, "format", "_doc", "_parsed", "_header", status.alias("status"),
+                               count.cast("long").alias("_count"))
+    loaded = F.col("status") == LOADED
+    parsed = F.col("_parsed")
     positions = {name: _header_position(F.col("_header"), name) for name in FARE_SHEET_COLUMNS}
     fare_rows = F.transform(
-        data,
-        lambda r: F.struct(*[F.when(positions[n] > 0, F.element_at(r, positions[n])).alias(n) for n in FARE_SHEET_COLUMNS]),
+        csv_text.data_records(parsed),
+        lambda r: F.struct(
+            *[F.when(positions[n] > 0, F.try_element_at(r, positions[n])).alias(n) for n in FARE_SHEET_COLUMNS]
+        ),
     )
     adjustments = F.try_variant_get(F.col("_doc"), "$[0]", f"array<{ADJUSTMENT_STRUCT}>")
-
-    result = staged.select(*keep, "format", status.alias("status"), count.cast("long").alias("_count"),
-                           adjustments.alias("_adjustments"), fare_rows.alias("_fare_rows"))
-    loaded = F.col("status") == LOADED
-    return result.select(
+    return classified.select(
         *keep,
         "format",
         "status",
         F.when(loaded, F.col("_count")).alias("row_count"),
-        F.when(loaded & (F.col("format") == "json"), F.col("_adjustments")).alias("adjustments"),
-        F.when(loaded & (F.col("format") == "csv"), F.col("_fare_rows")).alias("fare_rows"),
+        F.when(loaded & (F.col("format") == "json"), adjustments).alias("adjustments"),
+        F.when(loaded & (F.col("format") == "csv"), fare_rows).alias("fare_rows"),
     )
 
 
