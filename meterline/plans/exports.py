@@ -18,6 +18,12 @@ from meterline.sources.tables import TRIPS_SCHEMA, read_trips
 MAX_RECORDS_PER_JSON_FILE = 10_000
 ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits
 
+# Timestamps are written to the microsecond; the writers' defaults stop at milliseconds.
+JSON_WRITE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,7 +43,7 @@ def write_json_arrays(df: DataFrame, path: str, max_records: int = MAX_RECORDS_P
     chunked = df.select(
         F.spark_partition_id().alias("_part"),
         F.floor(row_id.bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1)) / max_records).alias("_chunk"),
-        F.to_json(F.struct(*df.columns)).alias("_object"),
+        F.to_json(F.struct(*df.columns), JSON_WRITE_OPTIONS).alias("_object"),
     )
     arrays = chunked.groupBy("_part", "_chunk").agg(
         F.concat(F.lit("["), F.concat_ws(",", F.collect_list("_object")), F.lit("]")).alias("value")

@@ -15,7 +15,7 @@ a delivery (same ``file_id``) and picking the newest delivery of a file name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import csv_text, json_arrays
@@ -77,10 +77,6 @@ def fixture_resends(files: DataFrame) -> DataFrame:
     )
 
 
-def _header_position(header: Column, name: str) -> Column:
-    return F.coalesce(F.array_position(header, F.lit(name)).cast("int"), F.lit(0))
-
-
 def classify_files(
     files: DataFrame,
     check_adjustment_fields: bool = False,
@@ -90,7 +86,8 @@ def classify_files(
 
     Returns the input's columns other than ``body``, plus ``format``, ``status``,
     ``row_count`` (null unless loaded), ``adjustments`` (typed JSON objects of loaded JSON
-    files) and ``fare_rows`` (text records of loaded CSV files, by header name).
+    files), and ``csv_header`` and ``csv_records`` (the header and the data records, as
+    text fields, of loaded CSV files).
 
     ``check_adjustment_fields`` also requires the declared adjustment fields to hold their
     declared JSON kinds; ``required_csv_header`` requires the CSV header to name exactly
@@ -143,14 +140,7 @@ def classify_files(
     classified = staged.select(*keep, "format", "_doc", "_parsed", "_header", status.alias("status"),
                                count.cast("long").alias("_count"))
     loaded = F.col("status") == LOADED
-    parsed = F.col("_parsed")
-    positions = {name: _header_position(F.col("_header"), name) for name in FARE_SHEET_COLUMNS}
-    fare_rows = F.transform(
-        csv_text.data_records(parsed),
-        lambda r: F.struct(
-            *[F.when(positions[n] > 0, F.try_element_at(r, positions[n])).alias(n) for n in FARE_SHEET_COLUMNS]
-        ),
-    )
+    is_csv = loaded & (F.col("format") == "csv")
     adjustments = F.try_variant_get(F.col("_doc"), "$[0]", f"array<{ADJUSTMENT_STRUCT}>")
     return classified.select(
         *keep,
@@ -158,7 +148,8 @@ def classify_files(
         "status",
         F.when(loaded, F.col("_count")).alias("row_count"),
         F.when(loaded & (F.col("format") == "json"), adjustments).alias("adjustments"),
-        F.when(loaded & (F.col("format") == "csv"), fare_rows).alias("fare_rows"),
+        F.when(is_csv, F.col("_header")).alias("csv_header"),
+        F.when(is_csv, csv_text.data_records(F.col("_parsed"))).alias("csv_records"),
     )
 
 
@@ -169,10 +160,27 @@ def adjustment_records(classified: DataFrame) -> DataFrame:
     ).select("file_id", *ADJUSTMENT_COLUMNS)
 
 
-def fare_sheet_records(classified: DataFrame) -> DataFrame:
-    """One row per data record of each loaded CSV file: file_id and the four text columns."""
-    return classified.where(F.col("fare_rows").isNotNull()).select("file_id", F.inline("fare_rows")).select(
-        "file_id", *FARE_SHEET_COLUMNS
+def fare_sheet_records(classified: DataFrame, columns: list[str] = FARE_SHEET_COLUMNS) -> DataFrame:
+    """One row per data record of each loaded CSV file: file_id and the named text columns
+    (null where the header lacks one).
+
+    Each column's position in the header is found once per file, and the records are
+    exploded before fields are picked by those positions, so per-file work is never
+    repeated per record.
+    """
+    positions = [
+        F.coalesce(F.array_position("csv_header", F.lit(name)).cast("int"), F.lit(0)).alias(f"_pos{i}")
+        for i, name in enumerate(columns)
+    ]
+    records = classified.where(F.col("csv_records").isNotNull()).select(
+        "file_id", *positions, F.explode("csv_records").alias("_record")
+    )
+    return records.select(
+        "file_id",
+        *[
+            F.when(F.col(f"_pos{i}") > 0, F.try_element_at("_record", F.col(f"_pos{i}"))).alias(name)
+            for i, name in enumerate(columns)
+        ],
     )
 
 
