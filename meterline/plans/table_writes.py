@@ -92,6 +92,24 @@ def merge_latest(
     return spark.read.table(name)
 
 
+def replace_keys(
+    spark: SparkSession, rows: DataFrame, catalog: str, schema: str, table: str, base_dir: str, key: str
+) -> DataFrame:
+    """Upsert ``rows`` into the table where the incoming row always wins for its ``key``.
+
+    Stored rows whose key is not in ``rows`` are kept; the result is written as a new
+    version, so writing the same rows twice gives the same table.
+    """
+    name = cat.qualified_name(catalog, schema, table)
+    columns = rows.columns
+    if spark.catalog.tableExists(name):
+        stored = spark.read.table(name).select(*columns)
+        kept = stored.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+        rows = kept.unionByName(rows)
+    replace_table(spark, rows, catalog, schema, table, base_dir)
+    return spark.read.table(name)
+
+
 def latest_table(spark: SparkSession, source: DataFrame, catalog: str, schema: str, table: str, base_dir: str) -> DataFrame:
     """Replace the table with one current row per trip_id of ``source``."""
     replace_table(spark, latest_version(source), catalog, schema, table, base_dir)
