@@ -15,7 +15,7 @@ a delivery (same ``file_id``) and picking the newest delivery of a file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import csv_text, json_arrays
@@ -77,6 +77,18 @@ def fixture_resends(files: DataFrame) -> DataFrame:
     )
 
 
+def _evaluate_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """``df``'s ``keep`` columns plus ``exprs``, each evaluated once per row.
+
+    The values come out of a generator (``inline`` over a one-element array).  The
+    optimizer never pushes a filter on a generator's output below the generator, so
+    filters and projections further up read the computed values instead of inlining the
+    parse that made them, which would repeat it for every reference.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def classify_files(
     files: DataFrame,
     check_adjustment_fields: bool = False,
@@ -95,27 +107,20 @@ def classify_files(
     """
     keep = [c for c in files.columns if c != "body"]
     fmt = suffix_format("file_name")
-    staged = files.select(
-        *keep,
-        fmt.alias("format"),
-        F.when(fmt == "json", json_arrays.wrapped_document("body")).alias("_doc"),
-        F.when(fmt == "csv", F.col("body")).alias("_text"),
+    staged = files.select(*keep, fmt.alias("format"), "body")
+    text = F.when(F.col("format") == "csv", F.col("body"))
+    staged = _evaluate_once(
+        staged.select(*keep, "format", "body", text.alias("_text")),
+        [*keep, "format", "_text"],
+        _doc=F.when(F.col("format") == "json", json_arrays.wrapped_document("body")),
+        _raw=csv_text.raw_records(F.col("_text")),
     )
-    staged = staged.select(
-        *keep,
-        "format",
-        "_doc",
-        json_arrays.array_elements(F.col("_doc")).alias("_elements"),
-        "_text",
-        csv_text.raw_records(F.col("_text")).alias("_raw"),
-    )
-    staged = staged.select(
-        *keep,
-        "format",
-        "_doc",
-        "_elements",
-        csv_text.covers_text(F.col("_text"), F.col("_raw")).alias("_covered"),
-        csv_text.parsed_records(F.col("_raw")).alias("_parsed"),
+    staged = _evaluate_once(
+        staged,
+        [*keep, "format", "_doc"],
+        _elements=json_arrays.array_elements(F.col("_doc")),
+        _covered=csv_text.covers_text(F.col("_text"), F.col("_raw")),
+        _parsed=csv_text.parsed_records(F.col("_raw")),
     ).withColumn("_header", csv_text.header(F.col("_parsed")))
 
     elements = F.col("_elements")
