@@ -140,6 +140,20 @@ CASES = [
 ]
 
 
+
+def test_adjustments_per_trip_match_python_sums(spark, fixture_case):
+    folder, (_, adjustments, _) = fixture_case
+    trip_ids = set(pq.read_table(f"{folder}/trips.parquet", columns=["trip_id"]).column(0).to_pylist())
+    want = {}
+    for _, trip_id, amount, *_ in adjustments:
+        count, total = want.get(trip_id, (0, None))
+        if amount is not None:
+            total = amount if total is None else total + amount
+        want[trip_id] = (count + 1, total)
+    expected = [(t, c, s, t is not None and t in trip_ids) for t, (c, s) in want.items()]
+    got = [tuple(r) for r in fixture_jobs.adjustments_per_trip(spark, folder).collect()]
+    assert normalized(got) == normalized(expected)
+
 @pytest.fixture(scope="module")
 def built_files(spark):
     rows = [(i, "misc", name, body, datetime(2026, 10, 1)) for i, (name, body, _, _) in enumerate(CASES)]
