@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators.lookup import fits_broadcast
 from meterline.operators.quality import with_reject_reason
 from meterline.operators.versions import latest_version
 from meterline.sources import catalog as cat
@@ -76,22 +77,35 @@ def merge_latest(
     A stored row gives way only to a strictly later incoming row; exact repeats never add
     rows, so merging the same batch again changes nothing.  The merged contents are written
     as a new version of the table.
+
+    Only stored rows whose key occurs in the batch take part in the per-key aggregation
+    (and its shuffle).  The other stored rows are copied through a map-only anti-join
+    against the batch's keys, which are broadcast when a capped count shows they fit.
     """
     name = cat.qualified_name(catalog, schema, table)
     columns = batch.columns
     incoming = batch.select(*columns, F.lit(0).alias("_stored"))
-    if spark.catalog.tableExists(name):
-        stored = spark.read.table(name).select(*columns, F.lit(1).alias("_stored"))
-        candidates = stored.unionByName(incoming)
+    if not spark.catalog.tableExists(name):
+        merged = _latest_per_key(incoming, columns, key, order)
     else:
-        candidates = incoming
-    others = [c for c in columns if c not in (key, order)]
-    best = candidates.groupBy(key).agg(F.max(F.struct(order, "_stored", *others)).alias("_row"))
-    merged = best.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in columns])
+        stored = spark.read.table(name).select(*columns)
+        keys = batch.select(F.col(key).alias("_key")).distinct()
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        same_key = stored[key].eqNullSafe(keys["_key"])
+        untouched = stored.join(keys, same_key, "left_anti")
+        touched = stored.join(keys, same_key, "left_semi").select(*columns, F.lit(1).alias("_stored"))
+        merged = untouched.unionByName(_latest_per_key(touched.unionByName(incoming), columns, key, order))
     replace_table(spark, merged, catalog, schema, table, base_dir)
     return spark.read.table(name)
 
 
+def _latest_per_key(candidates: DataFrame, columns: list[str], key: str, order: str) -> DataFrame:
+    """One row per key: greatest ``order``, then stored over incoming, then the greatest row."""
+    others = [c for c in columns if c not in (key, order)]
+    best = candidates.groupBy(key).agg(F.max(F.struct(order, "_stored", *others)).alias("_row"))
+    return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in columns])
+
 def replace_keys(
     spark: SparkSession, rows: DataFrame, catalog: str, schema: str, table: str, base_dir: str, key: str
 ) -> DataFrame:
