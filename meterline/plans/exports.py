@@ -1,13 +1,16 @@
 """Exporting trips to files other tools read: JSON arrays, CSV and a date-partitioned folder.
 
 Spark's JSON writer emits one object per line; consumers that expect each file to be one
-JSON array get it here by grouping rows into bounded chunks (at most ``max_records`` rows
-each, numbered within each input partition so no global ordering or counting is needed),
-serialising each chunk as one array and writing one chunk per file.
+JSON array get it here.  Each row is serialised by ``to_json`` on the JVM, and each run of at
+most ``max_records`` consecutive objects within a partition is joined into one array by
+Arrow's vectorised string join (``mapInArrow``), so nothing is shuffled and no Python code
+runs per row; one array is written per file.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,6 @@ from meterline.sources import files
 from meterline.sources.tables import TRIPS_SCHEMA, read_trips
 
 MAX_RECORDS_PER_JSON_FILE = 10_000
-ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits
 
 # Timestamps are written to the microsecond; the writers' defaults stop at milliseconds.
 JSON_WRITE_OPTIONS = {
@@ -37,18 +39,26 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def _json_arrays(max_records: int):
+    """Arrow batches of JSON objects in, batches of JSON-array texts out (``max_records`` each at most)."""
+
+    def join(batches):
+        for batch in batches:
+            objects = batch.column(0)
+            for start in range(0, len(objects), max_records):
+                run = objects.slice(start, max_records)
+                listed = pa.ListArray.from_arrays(pa.array([0, len(run)], pa.int32()), run)
+                body = pc.binary_join(listed, ",")
+                yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise("[", body, "]", "")], ["value"])
+
+    return join
+
+
 def write_json_arrays(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_JSON_FILE) -> None:
     """Write ``df`` as files each holding one JSON array of at most ``max_records`` objects."""
-    row_id = F.monotonically_increasing_id()
-    chunked = df.select(
-        F.spark_partition_id().alias("_part"),
-        F.floor(row_id.bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1)) / max_records).alias("_chunk"),
-        F.to_json(F.struct(*df.columns), JSON_WRITE_OPTIONS).alias("_object"),
-    )
-    arrays = chunked.groupBy("_part", "_chunk").agg(
-        F.concat(F.lit("["), F.concat_ws(",", F.collect_list("_object")), F.lit("]")).alias("value")
-    )
-    arrays.select("value").write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+    objects = df.select(F.to_json(F.struct(*df.columns), JSON_WRITE_OPTIONS).alias("value"))
+    arrays = objects.mapInArrow(_json_arrays(max_records), "value string")
+    arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
