@@ -35,6 +35,18 @@ def trips_per_pickup_zone(trips: DataFrame) -> DataFrame:
     )
 
 
+
+def hourly_zone_revenue(trips: DataFrame) -> DataFrame:
+    """Per pickup_zip and clock hour of pickup: rows and summed total_amount (nulls skipped).
+
+    Grouping by hour as well as zone spreads the busiest zone over many groups, and the
+    partial aggregation combines each task's rows before the shuffle.
+    """
+    hour = F.date_trunc("hour", F.col("pickup_ts")).cast("timestamp_ntz")
+    return trips.groupBy("pickup_zip", hour.alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount_sum")
+    )
+
 def trips_per_day(trips: DataFrame) -> DataFrame:
     """Per calendar date of pickup_ts as stored: rows and distinct trip ids."""
     return trips.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(

@@ -45,6 +45,17 @@ FROM trips GROUP BY 1
 """
 
 
+
+def trips_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_reports.hourly_zone_revenue(read_trips(spark, data_dir))
+
+
+TRIPS_HOURLY_ZONE_REVENUE_SQL = """
+SELECT pickup_zip, date_trunc('hour', pickup_ts) AS pickup_hour, count(*) AS trip_count,
+       sum(total_amount) AS total_amount_sum
+FROM trips GROUP BY 1, 2
+"""
+
 def trips_zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.trips_zone_enrich(read_trips(spark, data_dir), read_zones(spark, data_dir))
 

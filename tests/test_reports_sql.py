@@ -13,6 +13,7 @@ CASES = [
     (reports.trips_per_pickup_zone, reports.TRIPS_PER_PICKUP_ZONE_SQL),
     (reports.trips_per_borough, reports.TRIPS_PER_BOROUGH_SQL),
     (reports.trips_per_day, reports.TRIPS_PER_DAY_SQL),
+    (reports.trips_hourly_zone_revenue, reports.TRIPS_HOURLY_ZONE_REVENUE_SQL),
     (reports.trips_zone_enrich, reports.TRIPS_ZONE_ENRICH_SQL),
     (reports.borough_flow_counts, reports.BOROUGH_FLOW_COUNTS_SQL),
     (reports.top_pickup_zones, reports.TOP_PICKUP_ZONES_SQL),
