@@ -6,6 +6,8 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -13,9 +15,11 @@ import pytest
 
 from conftest import normalized
 from meterline.plans import fixture_jobs
+from meterline.functions.text import DECIMAL_TEXT, INTEGER_TEXT
 from meterline.sources import fixtures as fx
 
 INT64 = (-(1 << 63), (1 << 63) - 1)
+WHITESPACE = " \t\n\r\f\v"
 FARE_HEADER = {"trip_id", "fare", "note", "zip"}
 
 
@@ -154,6 +158,37 @@ def test_adjustments_per_trip_match_python_sums(spark, fixture_case):
     got = [tuple(r) for r in fixture_jobs.adjustments_per_trip(spark, folder).collect()]
     assert normalized(got) == normalized(expected)
 
+
+def test_tag_counts_match_python(spark, fixture_case):
+    folder, (_, adjustments, _) = fixture_case
+    want = Counter(tag for *_, tags in adjustments for tag in set(tags or []) if tag is not None)
+    got = {r.tag: r.adjustments for r in fixture_jobs.adjustment_tag_counts(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def _strict(text, pattern, convert, low=None, high=None):
+    value = None if text is None else text.strip(WHITESPACE)
+    if not value:
+        return None, True
+    if not re.fullmatch(pattern, value):
+        return None, False
+    number = convert(value)
+    if low is not None and not low <= number <= high:
+        return None, False
+    return number, True
+
+
+def test_typed_fare_sheets_match_python(spark, fixture_case):
+    folder, (_, _, fares) = fixture_case
+    want = []
+    for file_id, trip_id, fare, note, zip_code in fares:
+        t, t_ok = _strict(trip_id, INTEGER_TEXT, int, *INT64)
+        f, f_ok = _strict(fare, DECIMAL_TEXT, float)
+        z, z_ok = _strict(zip_code, INTEGER_TEXT, int, -(1 << 31), (1 << 31) - 1)
+        want.append((file_id, t, f, note, z, t_ok and f_ok and z_ok))
+    got = [tuple(r) for r in fixture_jobs.fare_sheet_typed(spark, folder).collect()]
+    assert normalized(got) == normalized(want)
+
 @pytest.fixture(scope="module")
 def built_files(spark):
     rows = [(i, "misc", name, body, datetime(2026, 10, 1)) for i, (name, body, _, _) in enumerate(CASES)]
