@@ -151,9 +151,12 @@ def write_day(source: DataFrame, target_dir: str, day, arrival: str = "ingest_ts
 
     Only the day's partition is replaced (dynamic partition overwrite), and Spark moves the
     new files in only when the write commits, so rerunning a day after any failure never
-    leaves a row twice.
+    leaves a row twice.  The day is selected as a range of ``arrival`` so the filter reaches
+    the Parquet scan and row groups outside the day are skipped by their statistics.
     """
-    rows = source.where(F.to_date(arrival) == F.lit(day)).withColumn(DAY_COLUMN, F.to_date(arrival))
+    start = F.lit(day).cast("timestamp_ntz")
+    in_day = (F.col(arrival) >= start) & (F.col(arrival) < start + F.expr("INTERVAL 1 DAY"))
+    rows = source.where(in_day).withColumn(DAY_COLUMN, F.to_date(arrival))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
