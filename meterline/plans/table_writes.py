@@ -22,10 +22,6 @@ from meterline.operators.versions import latest_version
 from meterline.sources import catalog as cat
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def replace_table(
     spark: SparkSession, df: DataFrame, catalog: str, schema: str, table: str, base_dir: str, partition_by=None
 ) -> str:
@@ -41,7 +37,7 @@ def replace_table(
             spark.sql(f"DROP TABLE {name}")
             _create_external(spark, name, version, partition_by)
         else:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(version)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {cat.string_literal(version)}")
             spark.catalog.refreshTable(name)
     else:
         _create_external(spark, name, version, partition_by)
@@ -49,7 +45,7 @@ def replace_table(
 
 
 def _create_external(spark: SparkSession, name: str, path: str, partition_by=None) -> None:
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_sql_string(path)}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {cat.string_literal(path)}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -206,9 +202,5 @@ def quarantine_split(
         path = f"{folder}/{ROUTE}={route}"
         if spark.catalog.tableExists(name):
             spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} ({_ddl(flagged)}) USING parquet LOCATION {_sql_string(path)}")
+        spark.sql(f"CREATE TABLE {name} ({cat.column_ddl(flagged)}) USING parquet LOCATION {cat.string_literal(path)}")
     return spark.read.parquet(folder).select(*flagged.columns)
-
-
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

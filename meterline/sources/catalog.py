@@ -31,6 +31,16 @@ def quote_identifier(name: str) -> str:
     return f"`{name}`"
 
 
+
+def string_literal(text: str) -> str:
+    """``text`` as a SQL string literal, with backslashes and single quotes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def column_ddl(df: DataFrame) -> str:
+    """The columns of ``df`` as the column list of a CREATE TABLE statement."""
+    return ", ".join(f"{quote_identifier(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+
 def qualified_name(catalog: str, schema: str, table: str) -> str:
     return ".".join(quote_identifier(part) for part in (catalog, schema, table))
 
@@ -100,7 +110,7 @@ def safe_schema_name(data_dir: str, prefix: str = "data") -> str:
 def ensure_schema(spark: SparkSession, catalog: str, schema: str, location: str | None = None) -> None:
     sql = f"CREATE SCHEMA IF NOT EXISTS {quote_identifier(catalog)}.{quote_identifier(schema)}"
     if location:
-        sql += " LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        sql += " LOCATION " + string_literal(location)
     spark.sql(sql)
 
 

@@ -32,16 +32,12 @@ LOG_COLUMNS = ["file_id", "folder", "file_name", "format", "status", "row_count"
 TABLES = ("fixture_classified", "adjustments", "fare_sheets", "fixture_quarantine", "fixture_log")
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _ensure_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> None:
     if spark.catalog.tableExists(name):
         return
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({BATCH}) LOCATION {_sql_string(location)}"
+        f"CREATE TABLE {name} ({cat.column_ddl(df)}) USING parquet PARTITIONED BY ({BATCH}) "
+        f"LOCATION {cat.string_literal(location)}"
     )
 
 
