@@ -1,17 +1,15 @@
 """Session helpers: building a session for the command-line jobs and finding shared storage.
 
 Jobs that write (exports, merges, streams) put their output under the folder named by
-the session's ``spark.checkpoint.dir``, which on a cluster is shared storage every
-executor can reach.  Only a local-mode session without that setting gets a fresh
-private folder, so tests and laptop runs work without configuration.
+the session's ``spark.checkpoint.dir``, which must be storage that the driver and every
+executor can reach.  Jobs that only read need no such folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,25 +31,23 @@ def build_session(app_name: str = "meterline", master: str | None = None, conf:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder for job output and streaming progress, taken from ``spark.checkpoint.dir``.
-
-    If the setting is absent, a local-mode session gets a new private folder (set as its
-    checkpoint folder); any other session must name one, since a machine-local folder is
-    not visible to the executors of a cluster.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """Folder for job output and streaming progress, taken from ``spark.checkpoint.dir``."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on storage shared by the cluster")
-    root = tempfile.mkdtemp(prefix="meterline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError(f"this job writes files: set {CHECKPOINT_CONF} to a folder on storage shared by the cluster")
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared root; never reused."""
     return f"{shared_root(spark)}/meterline/{job_name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job_name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and return it read back.
+
+    This cuts the lineage: a lost executor costs a re-read of files, not the steps before.
+    """
+    path = new_run_dir(df.sparkSession, job_name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
