@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.session import stored
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` labelled texts (``label`` double, ``text``), the same ones in every run.
@@ -22,35 +26,47 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return texts.join(F.broadcast(picked), "doc_id").select("label", "text")
 
 
+def telling_rows(sample: DataFrame, columns: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The sample, reduced to the features that go most with the label, and those features.
+
+    ``sample`` has ``label``, ``features`` and ``values``, and perhaps more columns.  Features
+    are counted and compared by Spark; only ``columns`` of them, seen in three rows or more,
+    reach the driver, so its memory does not depend on how long the texts are.
+    """
+    sample = stored(sample, "labelled-sample")
+    centred = F.col("label") - (sample.agg(F.avg("label")).first()[0] or 0.0)
+    cells = sample.select(centred.alias("label"), F.inline(F.arrays_zip("features", "values")))
+    strength = F.abs(F.sum(F.col("label") * F.col("values"))) / F.sqrt(F.sum(F.col("values") * F.col("values")))
+    best = cells.where("values <> 0").groupBy("features").agg(strength.alias("strength"), F.count("*").alias("seen"))
+    best = best.where("seen >= 3 AND strength > 0").orderBy(F.desc("strength"), "features").limit(columns)
+    names = np.array(sorted(row[0] for row in best.collect()), dtype=np.int64)
+
+    def reduce(batches):
+        for batch in batches:
+            kept_names, kept_values = [], []
+            for features, values in zip(batch.column(1), batch.column(2)):
+                features, values = features.values.to_numpy(), values.values.to_numpy()
+                kept = np.isin(features, names)
+                kept_names.append(features[kept])
+                kept_values.append(values[kept])
+            batch = batch.set_column(1, batch.schema.field(1), pa.array(kept_names, batch.schema.field(1).type))
+            yield batch.set_column(2, batch.schema.field(2), pa.array(kept_values, batch.schema.field(2).type))
+
+    return sample.mapInArrow(reduce, sample.schema).toPandas(), names
+
+
 class SparseRows:
-    """Rows of hashed features with values, reduced to the columns worth fitting."""
+    """Rows of features with values; every column is scaled to the same mean square."""
 
-    def __init__(self, features: list[np.ndarray], values: list[np.ndarray], target: np.ndarray, columns: int):
+    def __init__(self, features, values, names: np.ndarray):
         sizes = [len(f) for f in features]
-        self.rows = len(features)
-        row = np.repeat(np.arange(self.rows), sizes)
-        feature = np.concatenate([*features, np.zeros(0, dtype=np.int64)]).astype(np.int64)
+        self.rows, self.names = len(sizes), names
+        self.row = np.repeat(np.arange(self.rows), sizes)
+        self.column = np.searchsorted(names, np.concatenate([*features, np.zeros(0, dtype=np.int64)]).astype(np.int64))
         value = np.concatenate([*values, np.zeros(0)]).astype(np.float64)
-        self.names, column = np.unique(feature, return_inverse=True)
-        keep = self._telling(row, column, value, target, columns)
-        place = np.full(len(self.names), -1)
-        place[keep] = np.arange(len(keep))
-        used = place[column] >= 0
-        self.names = self.names[keep]
-        self.row, self.column, self.value = row[used], place[column[used]], value[used]
-        square = np.bincount(self.column, self.value**2, len(keep)) / max(1, self.rows)
+        square = np.bincount(self.column, value**2, len(names)) / max(1, self.rows)
         self.scale = 1 / np.sqrt(square + 1e-12)
-        self.value = self.value * self.scale[self.column]
-
-    def _telling(self, row, column, value, target, columns) -> np.ndarray:
-        """The columns whose values go most with the target, seen in three rows or more."""
-        n = len(self.names)
-        seen = np.bincount(column, minlength=n)
-        centred = (target - target.mean())[row] if len(target) else np.zeros(0)
-        product = np.abs(np.bincount(column, value * centred, n))
-        spread = np.sqrt(np.bincount(column, value**2, n)) + 1e-12
-        strength = np.where(seen >= 3, product / spread, 0)
-        return np.sort(np.argsort(-strength, kind="stable")[:columns][: int((strength > 0).sum())])
+        self.value = value * self.scale[self.column]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.column], self.rows)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid
+from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid, telling_rows
 
 SAMPLE_ROWS = 8_000
 FEATURE_BITS = 22
@@ -115,20 +115,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
                 shares.append([number / max(1, len(words)) for number in counts.values()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["label", "features", "shares"],
+                names=["label", "features", "values"],
             )
 
     sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(
-        features, "label double, features array<int>, shares array<float>"
-    ).toPandas()
-    return fit_rows(sample)
-
-
-def fit_rows(sample: pd.DataFrame) -> QualityModel:
+        features, "label double, features array<int>, values array<float>"
+    )
+    sample, names = telling_rows(sample, COLUMNS)
     grades, grade = np.unique(sample["label"].to_numpy(dtype=float), return_inverse=True)
     if len(grades) < 2:
         return QualityModel({}, [], grades.tolist() or [0.0])
-    rows = SparseRows(list(sample["features"]), list(sample["shares"]), grade.astype(float), COLUMNS)
+    rows = SparseRows(sample["features"], sample["values"], names)
     n, cuts = len(sample), len(grades) - 1
 
     def thresholds(at: np.ndarray) -> np.ndarray:

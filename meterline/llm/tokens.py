@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -74,6 +75,7 @@ class Encoder:
             model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self.library = lambda text: model.encode(text)
             return
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(file.content.decode("utf-8"))
@@ -85,6 +87,7 @@ class Encoder:
             self.ends_word = np.zeros(model.get_vocab_size(), dtype=bool)
             for token, number in model.get_vocab().items():
                 self.ends_word[number] = token.endswith("</w>")
+            self.many = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str | None) -> bytes:
         """All ids of ``text``; a null text has none."""
@@ -117,6 +120,8 @@ class Encoder:
         if len(ends) == len(letters):
             data = ids.tobytes()
             self.known.update((word, data[a:b]) for word, a, b in zip(letters, [0, *ends], ends))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._plain(decoded[word])
+            rest = [word for word, text in decoded.items() if not text.isalpha()]
+        else:
+            rest = list(words)
+        for word, ids in zip(rest, self.many([decoded[word] for word in rest])):
+            self.known[word] = np.asarray(ids, dtype="<u4").tobytes()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.decontaminate import words_of
-from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid
+from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid, telling_rows
 
 SAMPLE_ROWS = 8_000
 FEATURE_BITS = 22
@@ -100,23 +100,20 @@ def fit_toxicity(
                 [
                     batch.column(0),
                     pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                    pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())),
+                    pa.array([list(c.values()) for c in counts], pa.list_(pa.float32())),
                     pa.array([sorted(w.decode() for w in some & terms) for some in words], pa.list_(pa.string())),
                 ],
-                names=["label", "features", "counts", "terms"],
+                names=["label", "features", "values", "terms"],
             )
 
     sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(
-        features, "label double, features array<int>, counts array<int>, terms array<string>"
-    ).toPandas()
+        features, "label double, features array<int>, values array<float>, terms array<string>"
+    )
+    sample, names = telling_rows(sample, COLUMNS)
     if sample.empty:
         return ToxicityModel({}, 0.0)
-    return fit_rows(sample, identity_groups, swap_penalty)
-
-
-def fit_rows(sample: pd.DataFrame, identity_groups, swap_penalty: float) -> ToxicityModel:
     target = sample["label"].to_numpy()
-    rows = SparseRows(list(sample["features"]), list(sample["counts"]), target, COLUMNS)
+    rows = SparseRows(sample["features"], sample["values"], names)
     swaps = _swaps(Counter(term for terms in sample["terms"] for term in terms), identity_groups, rows, len(sample))
     ridge = 1e-4
 
