@@ -63,8 +63,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest doc_id reachable by links.  Null, empty and blank texts
-    have fingerprint zero and are linked like any other.  A null doc_id keeps its row and
-    never names a component; if no document of a component has an id, its component is null.
+    have fingerprint zero and are linked like any other.  A document without an id gets the
+    component of its fingerprint, or null if no document with an id shares it.
     Repeated rows stay repeated.  Only ``doc_id`` and ``text`` are read.
     """
     marked = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("bits")), "fingerprints")

@@ -49,7 +49,7 @@ class FMIndex:
         """
         low = np.zeros(len(phrases), dtype=np.int64)
         high = np.full(len(phrases), len(self.before), dtype=np.int64)
-        known = (phrases < len(self.first_row) - 1).all(axis=1)
+        known = (phrases <= self.before.max()).all(axis=1)
         high[~known] = 0
         for column in phrases.T[::-1]:
             on = np.flatnonzero((column > 0) & (low < high))

@@ -88,4 +88,5 @@ def minimise(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
