@@ -29,10 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id."""
+    """Of every group of near copies, keep the document with the smallest id, once.
+
+    Documents without an id can't be told apart and stay.
+    """
     found = fingerprints.near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one_each.unionByName(docs.where("doc_id IS NULL"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
