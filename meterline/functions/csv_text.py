@@ -2,9 +2,10 @@
 
 The format: comma separated; a field in double quotes may hold commas and line feeds, and
 ``""`` inside it is one quote; a record ends at a line feed outside quotes; the final line
-feed is optional.  Records are found with one regular expression whose matches must cover
-the whole text; any character left over (an unclosed quote, a stray quote) makes the text
-malformed.  Blank lines hold no record.  The quoted-field pattern is written as runs of
+feed is optional.  A quote after a field's first character is text, and so is what follows
+a closing quote.  Records are found with one regular expression whose matches must cover the
+whole text; only an unclosed quote leaves characters over, which makes the text malformed.
+A blank line is a record with one empty field.  The quoted-field pattern is written as runs of
 non-quote characters separated by doubled quotes, with possessive quantifiers, so a long
 field or an unclosed quote is scanned once, without backtracking or deep recursion.
 """
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\n]*+)'
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"([^,\n]*+)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|(?!")[^,\n]*+)'
 RECORD = r"(" + FIELD + r"(?:," + FIELD + r")*+)\n"
 FIELD_WITH_COMMA = r"(" + FIELD + r"),"
 
@@ -41,7 +43,9 @@ def covers_text(text: str | Column, records: Column) -> Column:
 def unquote(field: Column) -> Column:
     return F.when(
         field.startswith('"'),
-        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+        F.concat(
+            F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(field, QUOTED, 2)
+        ),
     ).otherwise(field)
 
 
@@ -51,8 +55,8 @@ def split_fields(record: Column) -> Column:
 
 
 def parsed_records(records: Column) -> Column:
-    """Non-blank records split into fields (``array<array<string>>``); the first is the header."""
-    return F.transform(F.filter(records, lambda r: r != ""), split_fields)
+    """Records split into fields (``array<array<string>>``); the first is the header."""
+    return F.transform(records, split_fields)
 
 
 def rows_match_header(parsed: Column) -> Column:

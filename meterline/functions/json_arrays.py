@@ -5,9 +5,11 @@ array, stop after the first value and ignore what follows, and turn values of th
 kind into nulls.  A file that must be exactly one JSON array of objects is checked here
 with Spark's VARIANT type instead:
 
-* the body is parsed inside ``[ body , SENTINEL ]``; this only yields a two-element array
-  ending in the sentinel when the body is one complete JSON value with nothing after it
-  (cut-off text, several top-level values and empty bodies all fail);
+* the body is parsed inside ``[ body , ["end"] ]`` as an array of arrays of VARIANT values;
+  this only yields two arrays, the second being ``["end"]``, when the body is one complete
+  JSON array with nothing after it (cut-off text, several top-level values, a lone object
+  and empty bodies all fail).  Every element is a VARIANT of its own, so the size limit of
+  that type applies to one object and never to a whole file;
 * ``schema_of_variant`` then tells the JSON kind of each value exactly (``BIGINT`` for an
   integer, ``DECIMAL``/``DOUBLE`` for other numbers, ``STRING``, ``OBJECT<..>``, ``ARRAY<..>``,
   ``VOID`` for null), which is what declared-field checks need.
@@ -18,10 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The closing element appended to a body before parsing; written as a JSON escape so the
-# wrapper itself is valid JSON text.
-SENTINEL_JSON = '"\\u0000end-of-document"'
-SENTINEL_VALUE = "\u0000end-of-document"
+END = "end"
 
 # A JSON number as Spark's VARIANT reports it: integer, decimal or double.
 NUMBER_KINDS = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -32,16 +31,15 @@ def _col(c: str | Column) -> Column:
 
 
 def wrapped_document(body: str | Column) -> Column:
-    """The body parsed as ``[body, sentinel]`` into a VARIANT; null when that is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("," + SENTINEL_JSON + "]")))
+    """The body and the end mark, parsed as ``array<array<variant>>``."""
+    return F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',["{END}"]]')), "array<array<variant>>")
 
 
 def array_elements(wrapped: Column) -> Column:
     """The elements of the body's single top-level JSON array as ``array<variant>``, or null
     when the body is not exactly one JSON array."""
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    complete = (F.size(parts) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL_VALUE))
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "array<variant>"))
+    end = F.try_variant_get(F.try_element_at(F.try_element_at(wrapped, F.lit(2)), F.lit(1)), "$", "string")
+    return F.when((F.size(wrapped) == 2) & (end == END), F.try_element_at(wrapped, F.lit(1)))
 
 
 def kind(value: Column) -> Column:

@@ -3,7 +3,8 @@
 The zone lookup is small, but nothing forces a lookup to stay small.  Its rows are counted
 first, with the count capped so the check itself stays cheap: up to ``max_broadcast_rows``
 the lookup is broadcast and the facts are not shuffled at all; past it, both sides are
-shuffled on the key, with the facts spread over ``salt_buckets`` random salts and the lookup
+shuffled on the key, with the facts spread over ``salt_buckets`` salts (a hash of
+the whole row, the same in every attempt of a task) and the lookup
 repeated once per salt, so a hot key (one zone may hold a large share of the trips) is
 split over many tasks instead of landing on one.
 """
@@ -41,7 +42,7 @@ def lookup_join(
         broadcast_ok = fits_broadcast(lookup, max_broadcast_rows)
     if broadcast_ok:
         return facts.join(F.broadcast(lookup), facts[fact_key] == lookup[lookup_key], how)
-    salted_facts = facts.withColumn("_salt", F.floor(F.rand(17) * salt_buckets).cast("int"))
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     condition = (salted_facts[fact_key] == salted_lookup[lookup_key]) & (
         salted_facts["_salt"] == salted_lookup["_salt"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.times import clock_hour
 from meterline.functions.text import normalize_code, trim_space
 from meterline.operators.lookup import lookup_join
 
@@ -42,8 +43,7 @@ def hourly_zone_revenue(trips: DataFrame) -> DataFrame:
     Grouping by hour as well as zone spreads the busiest zone over many groups, and the
     partial aggregation combines each task's rows before the shuffle.
     """
-    hour = F.date_trunc("hour", F.col("pickup_ts")).cast("timestamp_ntz")
-    return trips.groupBy("pickup_zip", hour.alias("pickup_hour")).agg(
+    return trips.groupBy("pickup_zip", clock_hour("pickup_ts").alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount_sum")
     )
 

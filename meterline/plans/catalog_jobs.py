@@ -2,8 +2,7 @@
 
 The data folder's tables are registered as external Parquet tables in the session catalog,
 in a schema named after the folder path (see ``safe_schema_name``), so running the jobs for
-two folders in one session never mixes them.  Schema folders are placed under the
-session's shared folder.
+two folders in one session never mixes them.  Nothing is written but catalog entries.
 """
 
 from __future__ import annotations
@@ -13,21 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.inspection import row_count_check as count_check
 from meterline.plans import preview_job as jobs
-from meterline.session import shared_root
 from meterline.sources import catalog as cat
 from meterline.sources.tables import PROJECT_TABLES, read_table, table_path
 
 CATALOG = cat.SESSION_CATALOG
 
 
-def _schema_location(spark: SparkSession, schema: str) -> str:
-    return f"{shared_root(spark)}/catalog/{schema}.db"
-
-
 def registered_schema(spark: SparkSession, data_dir: str, suffix: str = "") -> str:
     """Register the project tables of ``data_dir`` (once) and return their schema name."""
     schema = cat.safe_schema_name(data_dir) + suffix
-    cat.register_tables(spark, data_dir, schema, CATALOG, PROJECT_TABLES, _schema_location(spark, schema))
+    cat.register_tables(spark, data_dir, schema, CATALOG, PROJECT_TABLES)
     return schema
 
 
@@ -37,7 +31,7 @@ def trips_table_name(spark: SparkSession, data_dir: str) -> str:
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = cat.safe_schema_name(data_dir)
-    return cat.register_tables(spark, data_dir, schema, CATALOG, PROJECT_TABLES, _schema_location(spark, schema))
+    return cat.register_tables(spark, data_dir, schema, CATALOG, PROJECT_TABLES)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +54,7 @@ def scoped_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
     base = cat.safe_schema_name(data_dir)
     first, second = f"{base}_s1", f"{base}_s2"
     for schema, source in ((first, "taxi_zones"), (second, "trips")):
-        cat.ensure_schema(spark, CATALOG, schema, _schema_location(spark, schema))
+        cat.ensure_schema(spark, CATALOG, schema)
         cat.register_parquet_table(spark, cat.qualified_name(CATALOG, schema, "zones"), table_path(data_dir, source))
     return cat.scoped_table_read(spark, CATALOG, first, "zones")
 
@@ -118,7 +112,7 @@ def set_schema_outcome(spark: SparkSession, catalog: str, schema: str) -> str:
 def identifier_quoting_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema names with a space, a dot and a backtick are each taken as one name."""
     existing = "trips_db"
-    cat.ensure_schema(spark, CATALOG, existing, _schema_location(spark, existing))
+    cat.ensure_schema(spark, CATALOG, existing)
     cat.register_parquet_table(spark, cat.qualified_name(CATALOG, existing, "trips"), table_path(data_dir, "trips"))
     names = [existing, "Trips DB", "a.b", "x`y"]
     rows = [(name, set_schema_outcome(spark, CATALOG, name)) for name in names]

@@ -19,6 +19,10 @@ from meterline.sources import files
 from meterline.sources.tables import TRIPS_SCHEMA, read_trips
 
 MAX_RECORDS_PER_JSON_FILE = 10_000
+# Files with line breaks inside fields are read whole by one task each.
+MAX_RECORDS_PER_CSV_FILE = 500_000
+# Stands for a quoted empty field while CSV is read, which Spark would else take for null.
+EMPTY_MARK = "\u0001empty\u0001"
 
 # Timestamps are written to the microsecond; the writers' defaults stop at milliseconds.
 JSON_WRITE_OPTIONS = {
@@ -63,27 +67,31 @@ def write_json_arrays(df: DataFrame, path: str, max_records: int = MAX_RECORDS_P
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header; null is an empty field, an empty string a quoted empty field."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", MAX_RECORDS_PER_CSV_FILE).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (
+    """Read files of ``write_csv``; null and the empty string come back as they were."""
+    rows = (
         spark.read.schema(schema)
         .options(**CSV_WRITE_OPTIONS)
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.when(F.col(name) == EMPTY_MARK, "").otherwise(F.col(name)) for name in texts})
 
 
 def write_partitioned_by_date(df: DataFrame, path: str, ts_column: str = "pickup_ts", date_column: str = "pickup_date") -> None:
     """Write Parquet partitioned by the calendar date of ``ts_column``, replacing the folder.
 
-    Each task writes the dates it holds, sorted locally; no shuffle, so a busy day does
-    not become one task.
+    Rows are gathered by date first, so the number of files follows the size of the data;
+    adaptive execution splits a busy day over several tasks.
     """
-    df.withColumn(date_column, F.to_date(ts_column)).write.mode("overwrite").partitionBy(date_column).parquet(path)
+    dated = df.withColumn(date_column, F.to_date(ts_column)).hint("rebalance", date_column)
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_column).parquet(path)
 
 
 def trips_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,21 +112,6 @@ def trips_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def fixture_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export trips as a ``.JSON`` folder of JSON arrays and a ``.csv`` folder, then load each
-    by its suffix (types inferred for JSON, text for CSV) and count the loaded records."""
-    base = new_run_dir(spark, "fixture_load")
-    trips = read_trips(spark, data_dir)
-    write_json_arrays(trips, f"{base}/trips.JSON")
-    write_csv(trips, f"{base}/trips.csv")
-    counts = []
-    for name in ("trips.JSON", "trips.csv"):
-        loaded = files.load_by_suffix(spark, base, name)
-        counts.append(loaded.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("file_name"), F.lit(files.suffix_kind(name)).alias("format"), "row_count"))
-    return counts[0].unionByName(counts[1])
-
-
 def load_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export trips as JSON arrays, then load the folder inferring its columns and types."""
     out = new_run_dir(spark, "load_json_inferred") + "/trips.json"

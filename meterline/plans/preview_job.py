@@ -3,8 +3,7 @@ fully qualified name, and print (or return) its rows.
 
 Run from the command line::
 
-    python -m meterline.plans.preview_job --catalog spark_catalog --schema nyctaxi \
-        --table spark_catalog.nyctaxi.trips [--rows 5] [--order-by trip_id,ingest_ts]
+    meterline-preview --catalog spark_catalog --schema nyctaxi [--rows 5] [--order-by trip_id,ingest_ts]
 
 Because the table name is fully qualified, the catalog and schema arguments never choose
 the data, but an unknown one stops the job with an error before anything is read.  The
@@ -24,6 +23,7 @@ from meterline.sources.catalog import quote_identifier, table_scan, use_namespac
 
 DEFAULT_CATALOG = "banking"
 DEFAULT_SCHEMA = "metadata"
+TRIPS_TABLE = "spark_catalog.nyctaxi.trips"
 
 
 def preview_job(
@@ -57,20 +57,20 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description="Preview a table after setting the session's catalog and schema.")
     parser.add_argument("--catalog", required=True)
     parser.add_argument("--schema", required=True)
-    parser.add_argument("--table", required=True, help="fully qualified table name")
+    parser.add_argument("--table", default=TRIPS_TABLE, help="fully qualified table name (default: %(default)s)")
     parser.add_argument("--rows", type=int, default=5)
     parser.add_argument("--order-by", default=None, help="comma-separated columns")
     return parser.parse_args(argv)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = parse_args(argv)
     if spark is None:
         from meterline.session import build_session
 
         spark = build_session("meterline-preview")
     order = [c.strip() for c in args.order_by.split(",")] if args.order_by else None
-    return preview_job(spark, args.catalog, args.schema, args.table, args.rows, order)
+    preview_job(spark, args.catalog, args.schema, args.table, args.rows, order)
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ place: the new contents go to a fresh version folder, and only when that write h
 committed does the table's location move to it, in one catalog operation.  Readers
 therefore see the old copy or the new one, never a mix, and a run that dies midway leaves
 the table as it was (plus an unreferenced folder).  Old version folders are left for the
-caller's retention policy.
+caller's retention policy.  Merged tables are views over batches: a merge adds its batch.
 """
 
 from __future__ import annotations
@@ -16,38 +16,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.lookup import fits_broadcast
 from meterline.operators.quality import with_reject_reason
 from meterline.operators.versions import latest_version
+from meterline.session import stored
 from meterline.sources import catalog as cat
 
 
-def replace_table(
-    spark: SparkSession, df: DataFrame, catalog: str, schema: str, table: str, base_dir: str, partition_by=None
-) -> str:
+def replace_table(spark: SparkSession, df: DataFrame, catalog: str, schema: str, table: str, base_dir: str) -> str:
     """Write ``df`` as the new contents of ``catalog.schema.table``; return the version folder."""
     version = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    name = cat.qualified_name(catalog, schema, table)
-    if spark.catalog.tableExists(name):
-        if partition_by:
-            spark.sql(f"DROP TABLE {name}")
-            _create_external(spark, name, version, partition_by)
-        else:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {cat.string_literal(version)}")
-            spark.catalog.refreshTable(name)
-    else:
-        _create_external(spark, name, version, partition_by)
+    df.write.mode("errorifexists").parquet(version)
+    point_table(spark, cat.qualified_name(catalog, schema, table), version, df)
     return version
 
 
-def _create_external(spark: SparkSession, name: str, path: str, partition_by=None) -> None:
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {cat.string_literal(path)}")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+def point_table(spark: SparkSession, name: str, path: str, df: DataFrame) -> None:
+    """Let the external table ``name`` read ``path``, in one catalog operation."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {cat.string_literal(path)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({cat.column_ddl(df)}) USING parquet LOCATION {cat.string_literal(path)}")
 
 
 def snapshot_write(
@@ -58,6 +47,13 @@ def snapshot_write(
     return spark.read.table(cat.qualified_name(catalog, schema, table))
 
 
+# Latest-wins merges ------------------------------------------------------------------------
+
+BATCH = "_batch"
+COMPACTED = -1
+FOLDER_PROPERTY = "meterline.batches"
+
+
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
@@ -67,40 +63,68 @@ def merge_latest(
     base_dir: str,
     key: str = "trip_id",
     order: str = "ingest_ts",
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Upsert ``batch`` into the table: per key keep the row with the greatest ``order``.
-
-    A stored row gives way only to a strictly later incoming row; exact repeats never add
-    rows, so merging the same batch again changes nothing.  The merged contents are written
-    as a new version of the table.
+    """Upsert ``batch`` into ``catalog.schema.table``: per key the row with the greatest ``order``.
 
-    Only stored rows whose key occurs in the batch take part in the per-key aggregation
-    (and its shuffle).  The other stored rows are copied through a map-only anti-join
-    against the batch's keys, which are broadcast when a capped count shows they fit.
+    Only the batch's own rows are written, as a partition named by ``batch_id`` (by default
+    the next free number), so the cost follows the batch and not the table.  The table is a
+    view that picks the newest row of each key over all batches; between rows with equal
+    ``order`` the earlier batch wins.  Merging a batch again changes nothing.  Call
+    ``compact_batches`` from time to time to keep reads cheap.
     """
     name = cat.qualified_name(catalog, schema, table)
-    columns = batch.columns
-    incoming = batch.select(*columns, F.lit(0).alias("_stored"))
-    if not spark.catalog.tableExists(name):
-        merged = _latest_per_key(incoming, columns, key, order)
+    folder = _batch_folder(spark, name)
+    if folder is None:
+        folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+        batch_id = 0 if batch_id is None else batch_id
+        _write_batch(latest_version(batch, key, order), folder, batch_id)
+        _show_latest(spark, name, folder, batch.columns, key, order)
     else:
-        stored = spark.read.table(name).select(*columns)
-        keys = batch.select(F.col(key).alias("_key")).distinct()
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        same_key = stored[key].eqNullSafe(keys["_key"])
-        untouched = stored.join(keys, same_key, "left_anti")
-        touched = stored.join(keys, same_key, "left_semi").select(*columns, F.lit(1).alias("_stored"))
-        merged = untouched.unionByName(_latest_per_key(touched.unionByName(incoming), columns, key, order))
-    replace_table(spark, merged, catalog, schema, table, base_dir)
+        if batch_id is None:
+            batch_id = (spark.read.parquet(folder).agg(F.max(BATCH)).first()[0] or 0) + 1
+        _write_batch(latest_version(batch, key, order), folder, batch_id)
     return spark.read.table(name)
 
 
-def _latest_per_key(candidates: DataFrame, columns: list[str], key: str, order: str) -> DataFrame:
-    """One row per key: greatest ``order``, then stored over incoming, then the greatest row."""
-    others = [c for c in columns if c not in (key, order)]
-    best = candidates.groupBy(key).agg(F.max(F.struct(order, "_stored", *others)).alias("_row"))
-    return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in columns])
+def compact_batches(spark: SparkSession, catalog: str, schema: str, table: str, base_dir: str, key: str = "trip_id", order: str = "ingest_ts") -> str:
+    """Write the table's current rows as one batch in a new folder and let the table read that.
+
+    Run it while no merge is under way.  Returns the folder read before, which nothing needs
+    any more once its last readers have finished.
+    """
+    name = cat.qualified_name(catalog, schema, table)
+    rows, before = spark.read.table(name), _batch_folder(spark, name)
+    folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    _write_batch(rows, folder, COMPACTED)
+    _show_latest(spark, name, folder, rows.columns, key, order)
+    return before
+
+
+def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write ``rows`` as the partition of ``batch_id``, replacing an earlier attempt's."""
+    writer = rows.withColumn(BATCH, F.lit(batch_id).cast("int")).write.mode("overwrite").partitionBy(BATCH)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def _batch_folder(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}[FOLDER_PROPERTY]
+
+
+def _show_latest(spark: SparkSession, name: str, folder: str, columns: list[str], key: str, order: str) -> None:
+    """Make ``name`` a view of the newest row per key over the batches in ``folder``."""
+    quoted = [cat.quote_identifier(c) for c in columns]
+    rest = ", ".join(q for c, q in zip(columns, quoted) if c not in (key, order))
+    chosen = f"max(struct({cat.quote_identifier(order)}, -{BATCH} AS _age{', ' if rest else ''}{rest}))"
+    picked = ", ".join(q if c == key else f"_row.{q}" for c, q in zip(columns, quoted))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{FOLDER_PROPERTY}' = {cat.string_literal(folder)}) AS "
+        f"SELECT {picked} FROM (SELECT {cat.quote_identifier(key)}, {chosen} AS _row "
+        f"FROM parquet.{cat.quote_identifier(folder)} GROUP BY {cat.quote_identifier(key)})"
+    )
+
 
 def replace_keys(
     spark: SparkSession, rows: DataFrame, catalog: str, schema: str, table: str, base_dir: str, key: str
@@ -112,20 +136,15 @@ def replace_keys(
     """
     name = cat.qualified_name(catalog, schema, table)
     columns = rows.columns
+    rows = stored(rows, "replaced-keys")  # read twice below
     if spark.catalog.tableExists(name):
-        stored = spark.read.table(name).select(*columns)
-        kept = stored.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+        existing = spark.read.table(name).select(*columns)
+        kept = existing.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
         rows = kept.unionByName(rows)
     replace_table(spark, rows, catalog, schema, table, base_dir)
     return spark.read.table(name)
 
 
-def latest_table(spark: SparkSession, source: DataFrame, catalog: str, schema: str, table: str, base_dir: str) -> DataFrame:
-    """Replace the table with one current row per trip_id of ``source``."""
-    replace_table(spark, latest_version(source), catalog, schema, table, base_dir)
-    return spark.read.table(cat.qualified_name(catalog, schema, table))
-
-
 # Daily append ---------------------------------------------------------------------------
 
 DAY_COLUMN = "ingest_date"
@@ -154,7 +173,8 @@ def write_day(source: DataFrame, target_dir: str, day, arrival: str = "ingest_ts
     in_day = (F.col(arrival) >= start) & (F.col(arrival) < start + F.expr("INTERVAL 1 DAY"))
     rows = source.where(in_day).withColumn(DAY_COLUMN, F.to_date(arrival))
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(target_dir)
@@ -200,7 +220,5 @@ def quarantine_split(
     for route, table in (("clean", "trips_clean"), ("quarantine", "trips_quarantine")):
         name = cat.qualified_name(catalog, schema, table)
         path = f"{folder}/{ROUTE}={route}"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} ({cat.column_ddl(flagged)}) USING parquet LOCATION {cat.string_literal(path)}")
+        point_table(spark, name, path, flagged)
     return spark.read.parquet(folder).select(*flagged.columns)

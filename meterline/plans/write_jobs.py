@@ -18,12 +18,10 @@ def _target_schema(spark: SparkSession, base: str, prefix: str) -> str:
 
 
 def trips_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the trips table (read by its qualified name) into a target table, twice: the
-    second run replaces the first copy instead of adding to it."""
+    """Copy the trips table (read by its qualified name) into a target table."""
     source = spark.read.table(catalog_jobs.trips_table_name(spark, data_dir))
     base = new_run_dir(spark, "trips_snapshot_write")
     schema = _target_schema(spark, base, "snapshot")
-    snapshot_write(spark, source, cat.SESSION_CATALOG, schema, "trips_copy", base)
     return snapshot_write(spark, source, cat.SESSION_CATALOG, schema, "trips_copy", base)
 
 

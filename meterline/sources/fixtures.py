@@ -96,7 +96,9 @@ def classify_files(
 ) -> DataFrame:
     """Per file: format by suffix, status, record count and the typed records.
 
-    Returns the input's columns other than ``body``, plus ``format``, ``status``,
+    Returns the input's columns other than ``body``, plus ``format``, ``status``, ``reason``
+    (why a file is malformed: ``not_object_array`` or ``field_kind`` for JSON, ``open_quote``,
+    ``header`` or ``field_count`` for CSV),
     ``row_count`` (null unless loaded), ``adjustments`` (typed JSON objects of loaded JSON
     files), and ``csv_header`` and ``csv_records`` (the header and the data records, as
     text fields, of loaded CSV files).
@@ -105,6 +107,8 @@ def classify_files(
     declared JSON kinds; ``required_csv_header`` requires the CSV header to name exactly
     those columns, in any order.
     """
+    # A key that comes twice in a JSON object is no fault; its last value counts.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c for c in files.columns if c != "body"]
     fmt = suffix_format("file_name")
     staged = files.select(*keep, fmt.alias("format"), "body")
@@ -117,40 +121,47 @@ def classify_files(
     )
     staged = _evaluate_once(
         staged,
-        [*keep, "format", "_doc"],
+        [*keep, "format"],
         _elements=json_arrays.array_elements(F.col("_doc")),
         _covered=csv_text.covers_text(F.col("_text"), F.col("_raw")),
         _parsed=csv_text.parsed_records(F.col("_raw")),
     ).withColumn("_header", csv_text.header(F.col("_parsed")))
 
     elements = F.col("_elements")
-    json_check = json_arrays.all_adjustments if check_adjustment_fields else json_arrays.all_objects
-    json_ok = elements.isNotNull() & json_check(elements)
+    json_reason = F.when(
+        ~F.coalesce(json_arrays.all_objects(elements), F.lit(False)), F.lit("not_object_array")
+    )
+    if check_adjustment_fields:
+        json_reason = json_reason.when(~json_arrays.all_adjustments(elements), F.lit("field_kind"))
 
     parsed = F.col("_parsed")
-    csv_ok = F.col("_covered") & csv_text.rows_match_header(parsed)
+    csv_reason = F.when(~F.col("_covered"), F.lit("open_quote"))
     if required_csv_header:
         expected = F.array(*[F.lit(c) for c in sorted(required_csv_header)])
-        csv_ok = csv_ok & (F.col("_header").isNull() | (F.array_sort(F.col("_header")) == expected))
-
-    status = (
-        F.when(F.col("format") == "json", F.when(json_ok, F.lit(LOADED)).otherwise(F.lit(MALFORMED)))
-        .when(F.col("format") == "csv", F.when(csv_ok, F.lit(LOADED)).otherwise(F.lit(MALFORMED)))
-        .otherwise(F.lit(UNSUPPORTED))
-    )
+        csv_reason = csv_reason.when(F.array_sort(F.col("_header")) != expected, F.lit("header"))
+    csv_reason = csv_reason.when(~csv_text.rows_match_header(parsed), F.lit("field_count"))
+    reason = F.when(F.col("format") == "json", json_reason).when(F.col("format") == "csv", csv_reason)
     count = F.when(F.col("format") == "json", F.size(elements)).when(
         F.col("format") == "csv", F.size(csv_text.data_records(parsed))
     )
 
-    classified = staged.select(*keep, "format", "_doc", "_parsed", "_header", status.alias("status"),
-                               count.cast("long").alias("_count"))
+    classified = _evaluate_once(
+        staged, [*keep, "format", "_elements", "_parsed", "_header"], reason=reason, _count=count.cast("long")
+    )
+    status = (
+        F.when(F.col("format").isNull(), F.lit(UNSUPPORTED))
+        .when(F.col("reason").isNull(), F.lit(LOADED))
+        .otherwise(F.lit(MALFORMED))
+    )
+    classified = classified.withColumn("status", status)
     loaded = F.col("status") == LOADED
     is_csv = loaded & (F.col("format") == "csv")
-    adjustments = F.try_variant_get(F.col("_doc"), "$[0]", f"array<{ADJUSTMENT_STRUCT}>")
+    adjustments = F.transform("_elements", lambda e: F.try_variant_get(e, "$", ADJUSTMENT_STRUCT))
     return classified.select(
         *keep,
         "format",
         "status",
+        "reason",
         F.when(loaded, F.col("_count")).alias("row_count"),
         F.when(loaded & (F.col("format") == "json"), adjustments).alias("adjustments"),
         F.when(is_csv, F.col("_header")).alias("csv_header"),
@@ -207,6 +218,12 @@ def csv_fare_sheet_files(files: DataFrame) -> DataFrame:
     return classify_files(distinct_files(files.where(fmt == "csv")), required_csv_header=FARE_SHEET_COLUMNS)
 
 
+def strict_quarantine(files: DataFrame) -> DataFrame:
+    """Every file that the strict JSON and CSV loaders refuse, with the first reason that holds."""
+    refused = json_adjustment_files(files).unionByName(csv_fare_sheet_files(files)).where(F.col("status") == MALFORMED)
+    return refused.select("file_id", "folder", "file_name", "format", "reason")
+
+
 def load_json_records(files: DataFrame) -> DataFrame:
     """Adjustment objects of every well-formed ``.json`` file; malformed files add nothing."""
     return adjustment_records(json_adjustment_files(files))

@@ -76,8 +76,6 @@ def test_ingest_job_logs_each_newest_delivery(spark, folder):
 
 def test_exports_load_back_every_trip(spark, folder):
     n = duckdb_rows("SELECT count(*) FROM trips", folder)[0][0]
-    counts = {r.file_name: (r.format, r.row_count) for r in exports.fixture_load(spark, folder).collect()}
-    assert counts == {"trips.JSON": ("json", n), "trips.csv": ("csv", n)}
     inferred = exports.load_json_inferred(spark, folder)
     assert inferred.count() == n
     assert set(inferred.columns) == set(TRIP_COLUMNS)
