@@ -2,14 +2,12 @@
 
 ``trip_id`` does not decide a row: the feed repeats rows exactly and re-sends a trip with
 changed amounts and a later ``ingest_ts``.  These operators collapse, list and pick among
-those copies with aggregations only (no window sorts), so map-side partial aggregation
-shrinks a heavily repeated key before the shuffle and no key's rows are gathered in one
-task.
+those copies, mostly with aggregations, so that no key's rows are gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,6 +23,22 @@ def latest_version(trips: DataFrame, key: str = "trip_id", order: str = "ingest_
     return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in trips.columns])
 
 
+def version_history(trips: DataFrame, key: str = "trip_id", order: str = "ingest_ts") -> DataFrame:
+    """Every distinct row with its ``version`` number, from 1 per key, and ``valid_to``.
+
+    A version is current from its ``order`` value until just before ``valid_to``, the value of
+    the next version; the last one has none.  Ties are ordered by the other columns.  Copies
+    are dropped before the sort, which then holds one key's distinct rows together.
+    """
+    others = [c for c in trips.columns if c not in (key, order)]
+    in_order = Window.partitionBy(key).orderBy(order, *others)
+    return trips.distinct().select(
+        *trips.columns,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.lead(order).over(in_order).alias("valid_to"),
+    )
+
+
 def exact_repeats(df: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, with their number of copies.
 

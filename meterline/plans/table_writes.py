@@ -64,13 +64,15 @@ def merge_latest(
     key: str = "trip_id",
     order: str = "ingest_ts",
     batch_id: int | None = None,
+    earlier_wins: bool = True,
 ) -> DataFrame:
     """Upsert ``batch`` into ``catalog.schema.table``: per key the row with the greatest ``order``.
 
     Only the batch's own rows are written, as a partition named by ``batch_id`` (by default
     the next free number), so the cost follows the batch and not the table.  The table is a
     view that picks the newest row of each key over all batches; between rows with equal
-    ``order`` the earlier batch wins.  Merging a batch again changes nothing.  Call
+    ``order`` the earlier batch wins, or, without ``earlier_wins``, the row that is greatest
+    column by column, so that the way rows are cut into batches never shows.  Merging a batch again changes nothing.  Call
     ``compact_batches`` from time to time to keep reads cheap.
     """
     name = cat.qualified_name(catalog, schema, table)
@@ -79,7 +81,7 @@ def merge_latest(
         folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
         batch_id = 0 if batch_id is None else batch_id
         _write_batch(latest_version(batch, key, order), folder, batch_id)
-        _show_latest(spark, name, folder, batch.columns, key, order)
+        _show_latest(spark, name, folder, batch.columns, key, order, earlier_wins)
     else:
         if batch_id is None:
             batch_id = (spark.read.parquet(folder).agg(F.max(BATCH)).first()[0] or 0) + 1
@@ -87,7 +89,16 @@ def merge_latest(
     return spark.read.table(name)
 
 
-def compact_batches(spark: SparkSession, catalog: str, schema: str, table: str, base_dir: str, key: str = "trip_id", order: str = "ingest_ts") -> str:
+def compact_batches(
+    spark: SparkSession,
+    catalog: str,
+    schema: str,
+    table: str,
+    base_dir: str,
+    key: str = "trip_id",
+    order: str = "ingest_ts",
+    earlier_wins: bool = True,
+) -> str:
     """Write the table's current rows as one batch in a new folder and let the table read that.
 
     Run it while no merge is under way.  Returns the folder read before, which nothing needs
@@ -97,7 +108,7 @@ def compact_batches(spark: SparkSession, catalog: str, schema: str, table: str,
     rows, before = spark.read.table(name), _batch_folder(spark, name)
     folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     _write_batch(rows, folder, COMPACTED)
-    _show_latest(spark, name, folder, rows.columns, key, order)
+    _show_latest(spark, name, folder, rows.columns, key, order, earlier_wins)
     return before
 
 
@@ -113,11 +124,13 @@ def _batch_folder(spark: SparkSession, name: str) -> str | None:
     return {row[0]: row[1] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}[FOLDER_PROPERTY]
 
 
-def _show_latest(spark: SparkSession, name: str, folder: str, columns: list[str], key: str, order: str) -> None:
+def _show_latest(
+    spark: SparkSession, name: str, folder: str, columns: list[str], key: str, order: str, earlier_wins: bool
+) -> None:
     """Make ``name`` a view of the newest row per key over the batches in ``folder``."""
     quoted = [cat.quote_identifier(c) for c in columns]
-    rest = ", ".join(q for c, q in zip(columns, quoted) if c not in (key, order))
-    chosen = f"max(struct({cat.quote_identifier(order)}, -{BATCH} AS _age{', ' if rest else ''}{rest}))"
+    ranks = [cat.quote_identifier(order), *[f"-{BATCH} AS _age"] * earlier_wins]
+    chosen = f"max(struct({', '.join(ranks + [q for c, q in zip(columns, quoted) if c not in (key, order)])}))"
     picked = ", ".join(q if c == key else f"_row.{q}" for c, q in zip(columns, quoted))
     spark.sql(
         f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{FOLDER_PROPERTY}' = {cat.string_literal(folder)}) AS "

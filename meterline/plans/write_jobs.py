@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterline.operators.versions import latest_version, version_history
 from meterline.plans import catalog_jobs
 from meterline.plans.table_writes import quarantine_split, snapshot_write
 from meterline.session import new_run_dir
@@ -25,6 +27,46 @@ def trips_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_write(spark, source, cat.SESSION_CATALOG, schema, "trips_copy", base)
 
 
+def dedup_snapshot(spark: SparkSession, trips: DataFrame, catalog: str, schema: str, base_dir: str) -> DataFrame:
+    """Replace the tables ``trips_current`` (one current row per trip) and ``trips_audit`` (its
+    row counts before and after collapsing); return the rows beside the counts."""
+    current = snapshot_write(spark, latest_version(trips), catalog, schema, "trips_current", base_dir)
+    before, after = trips.count(), current.count()
+    counts = spark.createDataFrame([(before, after)], "rows_before bigint, rows_after bigint")
+    snapshot_write(spark, counts, catalog, schema, "trips_audit", base_dir)
+    return current.withColumns({"rows_before": F.lit(before).cast("bigint"), "rows_after": F.lit(after).cast("bigint")})
+
+
+def trips_dedup_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = new_run_dir(spark, "trips_dedup_snapshot")
+    return dedup_snapshot(spark, read_trips(spark, data_dir), cat.SESSION_CATALOG, _target_schema(spark, base, "current"), base)
+
+
+CURRENT_ORDER = """PARTITION BY trip_id ORDER BY ingest_ts, vendor_code NULLS FIRST, pickup_ts, dropoff_ts NULLS FIRST,
+  passenger_count NULLS FIRST, trip_distance NULLS FIRST, pickup_zip NULLS FIRST, dropoff_zip NULLS FIRST,
+  payment_type NULLS FIRST, fare_amount NULLS FIRST, tip_amount NULLS FIRST, total_amount NULLS FIRST,
+  store_fwd_flag NULLS FIRST"""
+
+TRIP_VERSION_HISTORY_SQL = f"""
+SELECT *, row_number() OVER w AS version, lead(ingest_ts) OVER w AS valid_to
+FROM (SELECT DISTINCT * FROM trips) WINDOW w AS ({CURRENT_ORDER})
+"""
+
+TRIPS_CURRENT_SQL = f"""
+SELECT * EXCLUDE (valid_to, version) FROM ({TRIP_VERSION_HISTORY_SQL}) WHERE valid_to IS NULL
+"""
+
+TRIPS_DEDUP_SNAPSHOT_SQL = f"""
+SELECT *, (SELECT count(*) FROM trips) AS rows_before, (SELECT count(DISTINCT trip_id) FROM trips) AS rows_after
+FROM ({TRIPS_CURRENT_SQL})
+"""
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip with the time until which it was the current one."""
+    return version_history(read_trips(spark, data_dir))
+
+
 def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_run_dir(spark, "trips_quarantine")
     schema = _target_schema(spark, base, "checked")

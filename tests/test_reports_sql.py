@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql
+
+from meterline.plans import write_jobs
 from meterline.plans import catalog_jobs, exports, fixture_jobs, reports, write_jobs
 
 CASES = [
@@ -58,3 +60,14 @@ def test_matches_sql_on_odd_data(spark, odd_dir, job, sql):
 )
 def test_matches_sql_on_scaled_data(spark, sf_medium, job, sql):
     assert_matches_sql(job(spark, sf_medium), sql, sf_medium)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (write_jobs.trips_dedup_snapshot, write_jobs.TRIPS_DEDUP_SNAPSHOT_SQL),
+        (write_jobs.trip_version_history, write_jobs.TRIP_VERSION_HISTORY_SQL),
+    ],
+)
+def test_version_jobs_match_sql(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
