@@ -221,12 +221,17 @@ ROUTE = "route"
 def quarantine_split(
     spark: SparkSession, trips: DataFrame, zones: DataFrame, catalog: str, schema: str, base_dir: str
 ) -> DataFrame:
-    """Flag every trip with its first failed rule and write it once, routed by outcome.
+    """Flag every trip with its first failed rule and write it once, routed by outcome."""
+    return write_routed(spark, with_reject_reason(trips, zones), catalog, schema, base_dir)
+
+
+def write_routed(spark: SparkSession, flagged: DataFrame, catalog: str, schema: str, base_dir: str) -> DataFrame:
+    """Replace the tables ``trips_clean`` and ``trips_quarantine`` by the rows of ``flagged``
+    without and with a ``reject_reason``; return them all as written.
 
     One pass writes a folder partitioned by route; the clean table and the quarantine table
     are the two partitions, so every input row lands in exactly one of them.
     """
-    flagged = with_reject_reason(trips, zones)
     routed = flagged.withColumn(ROUTE, F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine"))
     folder = f"{base_dir.rstrip('/')}/trips_checked/v-{uuid.uuid4().hex}"
     routed.write.mode("errorifexists").partitionBy(ROUTE).parquet(folder)
@@ -234,4 +239,4 @@ def quarantine_split(
         name = cat.qualified_name(catalog, schema, table)
         path = f"{folder}/{ROUTE}={route}"
         point_table(spark, name, path, flagged)
-    return spark.read.parquet(folder).select(*flagged.columns)
+    return spark.read.schema(routed.schema).parquet(folder).select(*flagged.columns)

@@ -1,13 +1,16 @@
-"""Jobs that write trips into catalog tables: a replaced snapshot and the quarantine split."""
+"""Jobs that write trips into catalog tables: snapshots, the quarantine split and the clean table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.text import normalize_code
+from meterline.operators.lookup import fits_broadcast, lookup_join
+from meterline.operators.quality import with_reject_reason
 from meterline.operators.versions import latest_version, version_history
 from meterline.plans import catalog_jobs
-from meterline.plans.table_writes import quarantine_split, snapshot_write
+from meterline.plans.table_writes import quarantine_split, snapshot_write, write_routed
 from meterline.session import new_run_dir
 from meterline.sources import catalog as cat
 from meterline.sources.tables import read_trips, read_zones
@@ -81,3 +84,39 @@ SELECT t.*, CASE
 END AS reject_reason
 FROM trips t
 """
+
+
+def cleaned_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per trip: its current version with tidy codes, boroughs and ``reject_reason``.
+
+    The version is chosen before it is judged, so an older sound one never stands in for a
+    current one that fails.
+    """
+    current = latest_version(trips).withColumns(
+        {"vendor_code": normalize_code("vendor_code", "upper"), "payment_type": normalize_code("payment_type", "lower")}
+    )
+    small = fits_broadcast(zones)
+    for side in ("pickup", "dropoff"):
+        names = zones.select(F.col("zip").alias(f"_{side}"), F.col("borough").alias(f"{side}_borough"))
+        current = lookup_join(current, names, f"{side}_zip", f"_{side}", broadcast_ok=small).drop(f"_{side}")
+    return with_reject_reason(current, zones)
+
+
+def trip_clean_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean trip table and the table of failing trips anew from the raw records."""
+    base = new_run_dir(spark, "trip_clean_refresh")
+    cleaned = cleaned_trips(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return write_routed(spark, cleaned, cat.SESSION_CATALOG, _target_schema(spark, base, "clean"), base)
+
+
+TRIP_CLEAN_REFRESH_SQL = f"""
+SELECT t.* REPLACE (
+    upper(nullif(trim(vendor_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')) AS vendor_code,
+    lower(nullif(trim(payment_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')) AS payment_type),
+  p.borough AS pickup_borough, d.borough AS dropoff_borough, CASE
+    WHEN dropoff_ts < pickup_ts THEN 'dropoff_before_pickup'
+    WHEN trip_distance < 0 THEN 'negative_distance'
+    WHEN p.zip IS NULL OR p.zip = 0 THEN 'unknown_pickup_zone'
+  END AS reject_reason
+FROM ({TRIPS_CURRENT_SQL}) t LEFT JOIN taxi_zones p ON pickup_zip = p.zip LEFT JOIN taxi_zones d ON dropoff_zip = d.zip
+"""
