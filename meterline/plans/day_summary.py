@@ -59,7 +59,7 @@ def place_arrivals(spark: SparkSession, trips: DataFrame, base_dir: str, day: da
     rows = now.join(before, "trip_id", "left").select(
         "trip_id", F.inline(F.when(moved, F.array(stays, leaves)).otherwise(F.array(stays)))
     )
-    _write_run(rows.sortWithinPartitions("pickup_date"), base_dir, "trip_days", day)
+    _write_run(rows.hint("rebalance").sortWithinPartitions("pickup_date"), base_dir, "trip_days", day)
 
 
 def total_touched_days(spark: SparkSession, base_dir: str, day: date) -> None:
