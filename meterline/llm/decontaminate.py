@@ -173,7 +173,8 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     """``docs`` with every phrase of ``items`` cut out of ``text``; all rows and columns stay.
 
     Cutting can bring words together that form another phrase, so cut texts are searched
-    again until nothing is found.  Phrases are those of :func:`find_passages`.
+    again until nothing is found (for a benchmark of several parts: nothing of the same part).
+    Phrases are those of :func:`find_passages`.
     """
     for phrases in phrase_parts(items, window):
         docs = docs.mapInArrow(_cut_found(phrases, docs.columns.index("text")), docs.schema)

@@ -1,8 +1,10 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints and pivot distance tables.
 
-Copies of a text share one fingerprint, so only distinct fingerprints are compared.  Two
-that differ in at most ``d`` bits agree on at least one of ``d + 1`` bands of bits, which
-deals the work out to cells of fingerprints sharing a band.  In a cell, every fingerprint's
+Copies of a text share one fingerprint, so only distinct fingerprints are compared.  The
+bits are cut into blocks, of which ``d`` differing bits can spoil no more than ``d``.  Two
+fingerprints that close agree on all others, which deals the work out to cells of
+fingerprints sharing some blocks.  More fingerprints get longer shared parts, so that cells
+stay small.  In a cell, every fingerprint's
 distances to a set of reference fingerprints are laid down in a table.  By the triangle
 inequality, a pair whose distances to any reference differ by more than ``d`` can't be
 linked; only the others are compared bit by bit.  A cell that holds too many fingerprints
@@ -11,7 +13,7 @@ is cut into parts, and every two parts meet in a cell of their own.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ from meterline.session import stored
 
 HASH_SEED = 42
 BLOCK = 65_536
+#: Comparing two fingerprints in a cell takes about this share of the work of dealing one to it.
+PAIR_WORK = 0.001
 REFERENCES = np.array([xxhash.xxh64_intdigest(f"reference {i}") for i in range(12)], dtype=np.uint64)
 
 
@@ -68,7 +72,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     Repeated rows stay repeated.  Only ``doc_id`` and ``text`` are read.
     """
     marked = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("bits")), "fingerprints")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
+    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "distinct-fingerprints")
     links = _cells(distinct, max_bits, cell_rows).mapInArrow(_cell_links(max_bits), "a long, b long")
     roots = smallest_reachable(links)
     named = distinct.join(roots, "node", "left").select("bits", F.coalesce("root", "node").alias("component_id"))
@@ -77,12 +81,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     )
 
 
+def shared_parts(fingerprints: int, max_bits: int) -> list[int]:
+    """Sets of bits, as masks: two fingerprints within ``max_bits`` agree on all bits of one or more.
+
+    Of the divisions into blocks, this takes the one with the least work for so many fingerprints.
+    """
+
+    def masks(blocks: int) -> list[int]:
+        edges = [64 * i // blocks for i in range(blocks + 1)]
+        block_masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+        return [sum(chosen) for chosen in combinations(block_masks, blocks - max_bits)]
+
+    def work(parts: list[int]) -> float:
+        return sum(1 + PAIR_WORK * fingerprints / 2 ** part.bit_count() for part in parts)
+
+    return min((masks(max_bits + unspoilt) for unspoilt in range(1, 5)), key=work)
+
+
 def _cells(distinct: DataFrame, max_bits: int, cell_rows: int) -> DataFrame:
     """Rows (``cell``, ``bits``, ``node``), each cell's rows together in one partition."""
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    masks = np.array(shared_parts(distinct.count(), max_bits), dtype=np.uint64).astype(np.int64).tolist()
     bands = [
-        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1).alias("value"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
+        F.struct(F.lit(i).alias("band"), F.col("bits").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+        for i, mask in enumerate(masks)
     ]
     banded = distinct.select("bits", "node", F.inline(F.array(*bands)))
     crowded = banded.groupBy("band", "value").count().where(F.col("count") > cell_rows)

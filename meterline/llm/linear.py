@@ -14,16 +14,19 @@ from meterline.session import stored
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` labelled texts (``label`` double, ``text``), the same ones in every run.
 
-    Rows are picked by the hash of their doc_id.  Rows without an id, label or text are left out.
+    Rows are picked by the hash of their doc_id.  Rows without an id, label or text are left out,
+    and of several texts with one id, the greatest is taken.
     """
     picked = (
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
-        .where(f"doc_id IS NOT NULL AND label IS NOT NULL AND NOT isnan(label)")
+        .where("doc_id IS NOT NULL AND label IS NOT NULL AND NOT isnan(label)")
+        .distinct()
         .orderBy(F.xxhash64("doc_id"), "label")
         .limit(max_rows)
     )
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    return texts.join(F.broadcast(picked), "doc_id").select("label", "text")
+    found = texts.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return found.select("label", "text")
 
 
 def telling_rows(sample: DataFrame, columns: int) -> tuple[pd.DataFrame, np.ndarray]:

@@ -58,9 +58,9 @@ def pack(pieces: DataFrame, limit: int, group_pieces: int = GROUP_PIECES) -> Dat
     ``length`` must be between 1 and ``limit``.  Ties and repeated rows are packed like any
     other piece.
     """
-    pieces = stored(pieces, "token-pieces")
-    groups = pieces.count() // group_pieces + 1
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    groups = numbered.count() // group_pieces + 1
+    dealt = numbered.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).drop("_row")
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id bigint, offset bigint"
 
     def place_group(group: pd.DataFrame) -> pd.DataFrame:

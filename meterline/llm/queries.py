@@ -111,7 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.shard_of(F.col("doc_id"), [1.0] * SHARDS).alias("shard"),
         sharding.shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"),
     )
-    return sharding.with_slots(rows, "shard", "doc_id")
+    return sharding.with_slots(rows, "shard", "doc_id", "text_crc32", "size")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

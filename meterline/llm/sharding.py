@@ -24,18 +24,19 @@ def shard_of(key: Column, weights: list[float]) -> Column:
     return F.array_min(F.array(*draws))["shard"]
 
 
-def with_slots(rows: DataFrame, shard: str, key: str, buckets: int = SLOT_BUCKETS) -> DataFrame:
+def with_slots(rows: DataFrame, shard: str, *keys: str, buckets: int = SLOT_BUCKETS) -> DataFrame:
     """``rows`` with ``slot``: gapless numbers from 0 in each shard, in no given order.
 
-    Each shard is split into buckets by the key's hash.  Bucket sizes, a table of shards
+    Each shard is split into buckets by the hash of ``keys``; several keys spread rows that share
+    one of them.  Bucket sizes, a table of shards
     times buckets rows, give where a bucket's numbers begin, so no task sorts a whole shard.
-    Rows with one key get different numbers.
+    Rows with equal keys get different numbers.
     """
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(buckets)))
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys, F.lit("slot")), F.lit(buckets)))
     sizes = rows.groupBy(shard, "_bucket").agg(F.count("*").alias("_size"))
     before = Window.partitionBy(shard).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = sizes.select(shard, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_begin"))
-    inside = Window.partitionBy(shard, "_bucket").orderBy(key)
+    inside = Window.partitionBy(shard, "_bucket").orderBy(*keys)
     return (
         rows.join(F.broadcast(begins), [shard, "_bucket"])
         .withColumn("slot", F.col("_begin") + F.row_number().over(inside) - 1)

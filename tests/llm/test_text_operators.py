@@ -231,6 +231,27 @@ def test_near_duplicates_match_brute_force(spark, cell_rows):
     assert sorted(map(tuple, got)) == sorted((i, format(bits[i], "016x"), root[i]) for i, _ in rows)
 
 
+@pytest.mark.parametrize("fingerprints_held", [10, 10**8, 10**10, 10**13])
+def test_close_fingerprints_share_a_part(fingerprints_held):
+    masks = fingerprints.shared_parts(fingerprints_held, 4)
+    rng = np.random.default_rng(fingerprints_held)
+    for _ in range(500):
+        difference = sum(1 << int(bit) for bit in rng.choice(64, 4, replace=False))
+        assert any(not difference & mask for mask in masks)
+    assert sum(fingerprints_held / 2 ** mask.bit_count() for mask in masks) < 1e6
+
+
+@pytest.mark.parametrize("held", [10**8, 10**10])
+def test_longer_shared_parts_find_the_same(spark, monkeypatch, held):
+    base = " ".join(made_up_texts(6, 40))
+    docs = documents(spark, list(enumerate([*made_up_texts(7, 60), *[f"{base} end {i}" for i in range(40)]])))
+    expected = sorted(fingerprints.near_duplicates(docs).collect())
+    masks = fingerprints.shared_parts(held, 4)
+    assert len(masks) > 5
+    monkeypatch.setattr(fingerprints, "shared_parts", lambda n, max_bits: masks)
+    assert sorted(fingerprints.near_duplicates(docs).collect()) == expected
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     got = fingerprints.near_duplicates(documents(spark, [(None, "alone here"), (None, "a"), (4, "a")])).collect()
     assert sorted(str(r.component_id) for r in got) == ["4", "4", "None"]
