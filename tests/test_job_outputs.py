@@ -4,11 +4,14 @@ smallest tables and on the odd copy."""
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from conftest import duckdb_rows
-from meterline.plans import catalog_jobs, exports, fixture_jobs, reports
+from meterline.plans import catalog_jobs, exports, fixture_jobs, preview_job, reports
+from meterline.session import shared_root
+from meterline.sources import catalog as cat
 from meterline.sources import fixtures as fx
 from meterline.sources.tables import PROJECT_TABLES, TRIP_COLUMNS
 
@@ -41,6 +44,31 @@ def test_preview_and_refresh_jobs(spark, folder):
     assert refreshed == source
 
 
+def _files(spark) -> set:
+    """Every file in the shared folder and the warehouse."""
+    roots = [shared_root(spark), spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")]
+    return {path for root in roots for path in Path(root).rglob("*")}
+
+
+def test_daily_refresh_writes_nothing_and_needs_its_default_namespace(spark, sf_small):
+    table = catalog_jobs.trips_table_name(spark, sf_small)
+    before = _files(spark), cat.current_namespace(spark)
+    first = catalog_jobs.daily_trip_refresh(spark, sf_small).count()
+    assert catalog_jobs.daily_trip_refresh(spark, sf_small).count() == first > 0
+    with pytest.raises(Exception, match="banking"):  # the default catalog, unknown to this session
+        preview_job.daily_refresh(spark, table)
+    assert (_files(spark), cat.current_namespace(spark)) == before
+
+
+def test_registered_tables_are_external_and_saved_ones_are_not(spark, sf_small):
+    listed = {r.table_name: r.is_external for r in catalog_jobs.schema_table_listing(spark, sf_small).collect()}
+    assert listed == dict.fromkeys(PROJECT_TABLES, True)
+    cat.ensure_schema(spark, cat.SESSION_CATALOG, "owned_tables")
+    spark.range(1).write.mode("overwrite").saveAsTable("owned_tables.numbers")
+    owned = cat.schema_table_listing(spark, cat.SESSION_CATALOG, "owned_tables").collect()
+    assert [(r.table_name, r.is_external) for r in owned] == [("numbers", False)]
+
+
 def test_latest_version_keeps_newest_whole_row_per_trip(spark, folder):
     df = reports.trips_latest_version(spark, folder).select(*TRIP_COLUMNS)
     rows = [tuple(r) for r in df.collect()]
