@@ -36,8 +36,8 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, limit: int, end_id:
         encoder = tokenizer.encoder()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.ids(text) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.ids_of_each(batch.column(1).to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))

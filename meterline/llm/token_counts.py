@@ -61,7 +61,7 @@ def _count(tokenizer: TokenizerFile):
     def run(batches):
         encoder = tokenizer.encoder()
         for batch in batches:
-            counts = [len(encoder.ids(text)) // 4 for text in batch.column(1).to_pylist()]
+            counts = [len(ids) // 4 for ids in encoder.ids_of_each(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     return run

@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -23,6 +24,7 @@ TOUCHING_MARK = re.compile(r"[.,](?:(?<=[^\w\s].)|(?<=[_\x1c-\x1f].)|(?=[^\w\s]|
 #: Lower-cased, this letter ends in a combining mark.
 DOTTED_I = "\u0130"
 REMEMBERED = 1_000_000
+BLOCK_CHARACTERS = 1_000_000
 
 
 class TokenizerFile:
@@ -91,6 +93,21 @@ class Encoder:
 
     def ids(self, text: str | None) -> bytes:
         """All ids of ``text``; a null text has none."""
+        return next(self.ids_of_each([text]))
+
+    def ids_of_each(self, texts: list[str | None]) -> Iterator[bytes]:
+        """All ids of each text, in order.  Words new to a block of texts are learnt together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self._words(text))
+            size += len(text or "")
+            if size >= BLOCK_CHARACTERS:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _words(self, text: str | None) -> list[bytes] | bytes:
+        """The stretches whose ids make up those of ``text``, or its ids if it must be encoded whole."""
         if not text:
             return b""
         raw = text.encode("utf-8")
@@ -99,14 +116,18 @@ class Encoder:
         raw = raw.lower()
         if is_normalized("NFC", text) and DOTTED_I not in text and not TOUCHING_MARK.search(text):
             raw = raw.replace(b".", b" . ").replace(b",", b" , ")
-        words = raw.split()
-        new = set(words).difference(self.known)
+        return raw.split()
+
+    def _joined(self, held: list[list[bytes] | bytes]) -> Iterator[bytes]:
+        words = set().union(*(some for some in held if isinstance(some, list)))
+        new = words.difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
-                new = set(words)
+                new = words
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        for some in held:
+            yield some if isinstance(some, bytes) else b"".join(map(self.known.__getitem__, some))
 
     def _plain(self, text: str) -> bytes:
         return np.asarray(self.library(text), dtype="<u4").tobytes()
