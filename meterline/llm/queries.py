@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import chat, decontaminate, fingerprints, packing, quality, sharding, token_counts, toxicity
-from meterline.llm import url_rules, vector_links
+from meterline.llm import chat, decontaminate, fingerprints, packing, periodic_runs, quality, repetition, sharding
+from meterline.llm import token_counts, toxicity, url_rules, vector_links
 from meterline.llm.tokens import TokenizerFile
 from meterline.session import new_run_dir
 from meterline.sources.tables import read_table
@@ -22,6 +22,9 @@ SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.7
 GOOD_GRADE = 1
 KEEP_FROM = 0.5
+MIN_TEXT_WORDS = 10
+REPEATED_PERCENT = 20
+REPEATED_WORDS = 50
 SHARDS = 16
 URL_RULES = [
     ("com", "/", "allow"),
@@ -128,3 +131,29 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as training examples and read them back as counts and digests."""
     return chat.digests(chat.training_examples(turns))
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep: those long enough that say little twice and nothing long."""
+    measured = repetition.repetition(read_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < MIN_TEXT_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
+    kept = ~failed & repetition.says_little_twice(REPEATED_PERCENT, REPEATED_WORDS)
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), kept.alias("kept"), "longest_repeat",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of them all."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("_longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("_longest.col2")).alias("start"), F.col("_longest.length"), (-F.col("_longest.col3")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.col3")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
