@@ -5,11 +5,12 @@ array, stop after the first value and ignore what follows, and turn values of th
 kind into nulls.  A file that must be exactly one JSON array of objects is checked here
 with Spark's VARIANT type instead:
 
-* the body is parsed inside ``[ body , ["end"] ]`` as an array of arrays of VARIANT values;
-  this only yields two arrays, the second being ``["end"]``, when the body is one complete
-  JSON array with nothing after it (cut-off text, several top-level values, a lone object
-  and empty bodies all fail).  Every element is a VARIANT of its own, so the size limit of
-  that type applies to one object and never to a whole file;
+* the body is parsed inside ``[ body , ["mark"] ]`` as an array of arrays of VARIANT values,
+  where the mark is the body's own digest, which no body can hold.  This only yields two
+  arrays, the second being ``["mark"]``, when the body is one complete JSON array with nothing
+  after it (cut-off text, several top-level values, a lone object and empty bodies all fail).
+  Every element is a VARIANT of its own, so the size limit of that type applies to one object
+  and never to a whole file;
 * ``schema_of_variant`` then tells the JSON kind of each value exactly (``BIGINT`` for an
   integer, ``DECIMAL``/``DOUBLE`` for other numbers, ``STRING``, ``OBJECT<..>``, ``ARRAY<..>``,
   ``VOID`` for null), which is what declared-field checks need.
@@ -17,10 +18,15 @@ with Spark's VARIANT type instead:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-END = "end"
+# Spark's JSON parser takes single quotes and NaN unless told not to; JSON has neither.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # A JSON number as Spark's VARIANT reports it: integer, decimal or double.
 NUMBER_KINDS = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -30,16 +36,40 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a key come twice in a JSON object, its last value counting, instead of failing the file.
+
+    Spark reads this setting when a DataFrame runs, so it must hold until then.
+    """
+    spark.conf.set(REPEATED_KEYS, "true")
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """The same for actions inside a ``with`` block; the caller's setting comes back afterwards."""
+    before = spark.conf.get(REPEATED_KEYS)
+    allow_repeated_keys(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
+def end_mark(body: str | Column) -> Column:
+    return F.md5(_col(body))
+
+
 def wrapped_document(body: str | Column) -> Column:
-    """The body and the end mark, parsed as ``array<array<variant>>``."""
-    return F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',["{END}"]]')), "array<array<variant>>")
+    """The body and its end mark, parsed as ``array<array<variant>>``."""
+    text = F.concat(F.lit("["), _col(body), F.lit(',["'), end_mark(body), F.lit('"]]'))
+    return F.from_json(text, "array<array<variant>>", STRICT)
 
 
-def array_elements(wrapped: Column) -> Column:
+def array_elements(wrapped: Column, mark: Column) -> Column:
     """The elements of the body's single top-level JSON array as ``array<variant>``, or null
     when the body is not exactly one JSON array."""
     end = F.try_variant_get(F.try_element_at(F.try_element_at(wrapped, F.lit(2)), F.lit(1)), "$", "string")
-    return F.when((F.size(wrapped) == 2) & (end == END), F.try_element_at(wrapped, F.lit(1)))
+    return F.when((F.size(wrapped) == 2) & (end == mark), F.try_element_at(wrapped, F.lit(1)))
 
 
 def kind(value: Column) -> Column:

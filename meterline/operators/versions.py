@@ -15,11 +15,11 @@ def latest_version(trips: DataFrame, key: str = "trip_id", order: str = "ingest_
     """One row per ``key``: a whole row having the greatest ``order`` value for that key.
 
     The row travels in the aggregate as one struct ordered by (order, other columns), so
-    ties on ``order`` resolve to one whole row, never a mix of rows.  Few keys repeat, so rows
-    are dealt out by key first and sorted and reduced once, not on both sides of a shuffle.
+    ties on ``order`` resolve to one whole row, never a mix of rows.  Every task reduces its own
+    rows before the shuffle, so a key with very many rows sends one row from each task.
     """
     others = [c for c in trips.columns if c not in (key, order)]
-    best = trips.repartition(key).groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
+    best = trips.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
     return best.select(*[F.col(key) if c == key else F.col(f"_row.{c}") for c in trips.columns])
 
 

@@ -109,7 +109,7 @@ def trips_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "trips_partitioned_export") + "/trips_by_pickup_date"
     write_partitioned_by_date(read_trips(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return spark.read.schema(f"{TRIPS_SCHEMA}, pickup_date date").parquet(out)
 
 
 def load_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ def snapshot_write(
 
 BATCH = "_batch"
 COMPACTED = -1
+COLUMNS_ONLY = -2
 FOLDER_PROPERTY = "meterline.batches"
 
 
@@ -78,7 +79,7 @@ def merge_latest(
     name = cat.qualified_name(catalog, schema, table)
     folder = _batch_folder(spark, name)
     if folder is None:
-        folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+        folder = _new_batch_folder(spark, batch, table, base_dir)
         batch_id = 0 if batch_id is None else batch_id
         _write_batch(latest_version(batch, key, order), folder, batch_id)
         _show_latest(spark, name, folder, batch.columns, key, order, earlier_wins)
@@ -106,12 +107,19 @@ def compact_batches(
     """
     name = cat.qualified_name(catalog, schema, table)
     rows, before = spark.read.table(name), _batch_folder(spark, name)
-    folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    folder = _new_batch_folder(spark, rows, table, base_dir)
     _write_batch(rows, folder, COMPACTED)
     _show_latest(spark, name, folder, rows.columns, key, order, earlier_wins)
     return before
 
 
+def _new_batch_folder(spark: SparkSession, rows: DataFrame, table: str, base_dir: str) -> str:
+    """A fresh folder that states the columns of ``rows``, so that it can be read without any row."""
+    folder = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+    spark.createDataFrame([], rows.schema).write.parquet(f"{folder}/{BATCH}={COLUMNS_ONLY}")
+    return folder
+
+
 def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Write ``rows`` as the partition of ``batch_id``, replacing an earlier attempt's."""
     writer = rows.withColumn(BATCH, F.lit(batch_id).cast("int")).write.mode("overwrite").partitionBy(BATCH)

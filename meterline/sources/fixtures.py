@@ -107,8 +107,7 @@ def classify_files(
     declared JSON kinds; ``required_csv_header`` requires the CSV header to name exactly
     those columns, in any order.
     """
-    # A key that comes twice in a JSON object is no fault; its last value counts.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    json_arrays.allow_repeated_keys(files.sparkSession)
     keep = [c for c in files.columns if c != "body"]
     fmt = suffix_format("file_name")
     staged = files.select(*keep, fmt.alias("format"), "body")
@@ -117,12 +116,13 @@ def classify_files(
         staged.select(*keep, "format", "body", text.alias("_text")),
         [*keep, "format", "_text"],
         _doc=F.when(F.col("format") == "json", json_arrays.wrapped_document("body")),
+        _mark=F.when(F.col("format") == "json", json_arrays.end_mark("body")),
         _raw=csv_text.raw_records(F.col("_text")),
     )
     staged = _evaluate_once(
         staged,
         [*keep, "format"],
-        _elements=json_arrays.array_elements(F.col("_doc")),
+        _elements=json_arrays.array_elements(F.col("_doc"), F.col("_mark")),
         _covered=csv_text.covers_text(F.col("_text"), F.col("_raw")),
         _parsed=csv_text.parsed_records(F.col("_raw")),
     ).withColumn("_header", csv_text.header(F.col("_parsed")))

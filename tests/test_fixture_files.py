@@ -141,6 +141,10 @@ CASES = [
     ("n.csv.gz", "trip_id\n1\n", "unsupported", None),
     ("o", "[]", "unsupported", None),
     ("p.json.bak", "[]", "unsupported", None),
+    ("q.json", "[{'trip_id': 1}]", "malformed", None),
+    ("r.json", '[{"amount": NaN}]', "malformed", None),
+    ("s.json", '[{"amount": -Infinity}]', "malformed", None),
+    ("t.json", '[{"trip_id": 1}],["end"]] junk', "malformed", None),
 ]
 
 
