@@ -10,7 +10,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,53 +62,68 @@ def pack(pieces: DataFrame, limit: int, group_pieces: int = GROUP_PIECES) -> Dat
     dealt = numbered.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).drop("_row")
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id bigint, offset bigint"
 
-    def place_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["ids_crc32", "doc_id", "piece"])  # the same mixed order in every run
+    def place_group(group: pa.Table) -> pa.Table:
+        # the same mixed order in every run
+        group = group.sort_by([("ids_crc32", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = place_tightly(group["length"].to_numpy(), limit)
-        number = int(group["_group"].iloc[0])
-        return group.drop(columns="_group").assign(sequence_id=sequence + (number << 32), offset=offset)
+        number = group["_group"][0].as_py()
+        placed = group.drop_columns("_group").append_column("sequence_id", pa.array(sequence + (number << 32)))
+        return placed.append_column("offset", pa.array(offset))
 
-    return dealt.groupBy("_group").applyInPandas(place_group, schema)
+    return dealt.groupBy("_group").applyInArrow(place_group, schema)
 
 
 def place_tightly(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Place long pieces in the order given and then short ones, which fill gaps, longest first.
 
-    Sequences that end up partly filled are emptied and their pieces placed again, longest
-    first, as long as that takes fewer sequences.
+    Sequences that end up partly filled are emptied, and their pieces placed again, longest
+    first, where they leave the smallest gap.  While more sequences are used than the tokens
+    need, ever more full ones are emptied with them.
     """
     short = lengths < limit // 16
     order = np.concatenate([np.flatnonzero(~short), _longest_first(lengths, np.flatnonzero(short))])
     sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)
     sequences[order], offsets[order] = place(lengths[order], limit)
-    while True:
-        open_ = np.bincount(sequences, lengths) < limit
-        again = _longest_first(lengths, np.flatnonzero(open_[sequences]))
-        new, at = place(lengths[again], limit)
-        if not len(again) or new.max() + 1 >= len(np.unique(sequences[again])):
-            return sequences, offsets
-        sequences[again], offsets[again] = new + sequences.max() + 1, at
-        sequences = np.unique(sequences, return_inverse=True)[1]
+    fewest, emptied = -(-int(lengths.sum()) // limit), 0
+    while (used := int(sequences.max(initial=-1)) + 1) > fewest and emptied < 2 * used:
+        full = np.bincount(sequences, lengths) == limit
+        opened = ~full | (np.cumsum(full) <= emptied)
+        again = _longest_first(lengths, np.flatnonzero(opened[sequences]))
+        new, at = place(lengths[again], limit, smallest_gap=True)
+        if new.max() + 1 < opened.sum():
+            sequences[again], offsets[again] = new + used, at
+            sequences = np.unique(sequences, return_inverse=True)[1]
+        emptied = 2 * emptied + 16
+    return sequences, offsets
 
 
 def _longest_first(lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
     return places[np.argsort(-lengths[places], kind="stable")]
 
 
-def place(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset for each length, in the order given."""
+def place(lengths: np.ndarray, limit: int, smallest_gap: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset for each length, in the order given.
+
+    Each goes where the sum of squares becomes smallest or, with ``smallest_gap``, where it
+    leaves the fewest tokens free.
+    """
     counts = np.zeros(limit + 1, dtype=np.int64)  # open sequences by free tokens; full ones don't count
     open_: list[list[int]] = [[] for _ in range(limit + 1)]
     sequences = np.empty(len(lengths), dtype=np.int64)
     offsets = np.empty(len(lengths), dtype=np.int64)
     made = 0
     for i, size in enumerate(lengths.tolist()):
-        # moving one sequence from g to g - size changes the sum by 2 * (N(g - size) - N(g)) + 2
-        change = 2 * (counts[: limit + 1 - size] - counts[size:]) + 2
-        change[0] -= 1 + 2 * counts[0]  # a sequence that becomes full leaves the sum
-        change[counts[size:] == 0] = np.iinfo(np.int64).max
-        change[-1] = 2 * counts[limit - size] + 1 if size < limit else 0  # a new sequence
-        left = int(np.argmin(change))
+        if smallest_gap:
+            fits = counts[size:] > 0
+            fits[-1] = True  # a new sequence
+            left = int(np.argmax(fits))
+        else:
+            # moving one sequence from g to g - size changes the sum by 2 * (N(g - size) - N(g)) + 2
+            change = 2 * (counts[: limit + 1 - size] - counts[size:]) + 2
+            change[0] -= 1 + 2 * counts[0]  # a sequence that becomes full leaves the sum
+            change[counts[size:] == 0] = np.iinfo(np.int64).max
+            change[-1] = 2 * counts[limit - size] + 1 if size < limit else 0  # a new sequence
+            left = int(np.argmin(change))
         free = left + size
         if left == limit - size:
             sequence, made = made, made + 1
