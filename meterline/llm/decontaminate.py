@@ -10,6 +10,7 @@ merged into spans to remove.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.fm_index import FMIndex
+from meterline.session import stored
 
 WINDOW_WORDS = 10
 PART_BYTES = 32_000_000
@@ -25,7 +27,8 @@ WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 
-SPANS = "array<struct<first:bigint,last:bigint>>"
+FOUND = "n_words bigint, spans array<struct<first:bigint,last:bigint>>, items array<string>"
+ARROW_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -116,20 +119,19 @@ def cut(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, raw[at:]]).decode("utf-8")
 
 
-def phrase_parts(items: DataFrame, window: int, part_bytes: int = PART_BYTES) -> Iterator[Phrases]:
-    """The phrases of all items, in parts of about ``part_bytes`` of item text.
+def part_count(items: DataFrame, part_bytes: int) -> int:
+    return (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
 
-    Tasks hold one part at a time; a benchmark of any size is searched part after part.
-    """
+
+def phrase_parts(items: DataFrame, window: int, parts: int) -> Iterator[Phrases]:
+    """The phrases of all items, in parts that the driver and each task hold one at a time."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // part_bytes + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         yield Phrases([tuple(row) for row in rows], window)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``spans`` and ``items``.
 
     A phrase is ``window`` consecutive words of an item, or the whole item if it has fewer.
@@ -138,50 +140,97 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     no words and items without words no phrases.  An item with a null id marks words but is
     not listed.  Repeated items count once, repeated documents keep their rows, and only
     ``doc_id`` and ``text`` are read.
+
+    A benchmark of more than ``part_bytes`` is searched for part after part, in a pass over the
+    documents each, with the same result.
     """
-    found = docs.select(
-        "doc_id", "text", F.lit(0).cast("bigint").alias("n_words"),
-        F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"),
-    )
-    for phrases in phrase_parts(items, window):
-        found = found.mapInArrow(_add_found(phrases), found.schema)
-    return found.drop("text")
+    parts = part_count(items, part_bytes)
+    if parts == 1:
+        id_type = docs.schema["doc_id"].dataType.simpleString()
+        (phrases,) = phrase_parts(items, window, 1)
+        return docs.select("doc_id", "text").mapInArrow(_found(phrases), f"doc_id {id_type}, {FOUND}")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "searched-texts")
+    return rows.select("row", "doc_id").join(_found_in_parts(rows, items, window, parts), "row").drop("row")
 
 
-def _add_found(phrases: Phrases):
+def _found(phrases: Phrases):
+    """Reads an id and a text; returns the id with what was found."""
+
     def run(batches):
         for batch in batches:
             counts, spans, items = phrases.scan(batch.column(1).to_pylist())
-            earlier_spans, earlier_items = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-            for i, (some, ids) in enumerate(zip(earlier_spans, earlier_items)):
-                if some:
-                    both = np.array(spans[i] + [(s["first"], s["last"]) for s in some])
-                    spans[i] = [tuple(map(int, s)) for s in _merged(both[:, 0], both[:, 1])]
-                items[i].update(ids)
             ranges = [[{"first": a, "last": b} for a, b in some] for some in spans]
             listed = [sorted(x for x in ids if x is not None) for ids in items]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts), pa.array(ranges, batch.schema.field(3).type),
-                 pa.array(listed, batch.schema.field(4).type)],
-                schema=batch.schema,
+                [batch.column(0), pa.array(counts), pa.array(ranges, ARROW_SPANS), pa.array(listed, pa.list_(pa.string()))],
+                names=[batch.schema.names[0], "n_words", "spans", "items"],
             )
 
     return run
 
 
-def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def _found_in_parts(texts: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
+    """For ``row`` and ``text``: what all parts find in a text, put together by ``row``."""
+    passes = [
+        stored(texts.select("row", "text").mapInArrow(_found(phrases), f"row bigint, {FOUND}"), "passages")
+        for phrases in phrase_parts(items, window, parts)
+    ]
+    together = reduce(DataFrame.unionAll, passes).groupBy("row").agg(
+        F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return together.mapInArrow(_merge_spans, together.schema)
+
+
+def _merge_spans(batches):
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans").to_pylist():
+            ranges = np.array([(s["first"], s["last"]) for s in spans], dtype=np.int64).reshape(-1, 2)
+            merged.append([{"first": a, "last": b} for a, b in _merged(ranges[:, 0], ranges[:, 1]).tolist()])
+        place = batch.schema.get_field_index("spans")
+        yield batch.set_column(place, batch.schema.field(place), pa.array(merged, batch.schema.field(place).type))
+
+
+def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` with every phrase of ``items`` cut out of ``text``; all rows and columns stay.
 
-    Cutting can bring words together that form another phrase, so cut texts are searched
-    again until nothing is found (for a benchmark of several parts: nothing of the same part).
-    Phrases are those of :func:`find_passages`.
+    Phrases are those of :func:`find_passages`.  All that a text holds are cut at once.  That can
+    bring words together that form another phrase, so cut texts are searched again until
+    nothing is found.  The size of the benchmark changes how often texts are read, not the result.
     """
-    for phrases in phrase_parts(items, window):
-        docs = docs.mapInArrow(_cut_found(phrases, docs.columns.index("text")), docs.schema)
-    return docs
+    parts = part_count(items, part_bytes)
+    if parts == 1:
+        (phrases,) = phrase_parts(items, window, 1)
+        return docs.mapInArrow(_cut_all(phrases, docs.columns.index("text")), docs.schema)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("doc")), "searched-texts")
+    open_, cuts = rows.select("row", "text"), []
+    while True:
+        hits = _found_in_parts(open_, items, window, parts).where(F.size("spans") > 0).select("row", "spans")
+        open_ = stored(open_.join(hits, "row").mapInArrow(_cut_found, "row bigint, text string"), "cut-texts")
+        if open_.isEmpty():
+            break
+        cuts.append(open_.select("row", F.struct(F.lit(len(cuts)).alias("pass"), "text").alias("cut")))
+    if not cuts:
+        return docs
+    last = reduce(DataFrame.unionAll, cuts).groupBy("row").agg(F.max("cut").alias("cut"))
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("cut.text"))
+    return rows.join(last, "row", "left").select(
+        *[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    )
+
+
+def _cut_found(batches):
+    for batch in batches:
+        texts = [
+            cut(text, [(s["first"], s["last"]) for s in spans])
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
 
-def _cut_found(phrases: Phrases, column: int):
+def _cut_all(phrases: Phrases, column: int):
     def run(batches):
         for batch in batches:
             texts = batch.column(column).to_pylist()

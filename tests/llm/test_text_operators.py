@@ -103,13 +103,37 @@ def test_passages_with_empty_tables(spark):
     assert decontaminate.find_passages(documents(spark, []), no_items).count() == 0
 
 
-def test_benchmark_in_several_parts_gives_the_same(spark, monkeypatch):
-    rows = list(enumerate(made_up_texts(2, 30)))
-    items = spark.createDataFrame([(i, t) for i, t in enumerate(made_up_texts(3, 12))], "item_id bigint, text string")
-    whole = decontaminate.find_passages(documents(spark, rows), items, window=2).collect()
-    parts = decontaminate.phrase_parts
-    monkeypatch.setattr(decontaminate, "phrase_parts", lambda i, w: parts(i, w, part_bytes=500))
-    assert sorted(decontaminate.find_passages(documents(spark, rows), items, window=2).collect()) == sorted(whole)
+def nested_phrases(seed: int) -> tuple[list[str], list[str]]:
+    """Phrases of three words, and texts in which some phrases stand inside others."""
+    rng = np.random.default_rng(seed)
+    phrases = [" ".join(rng.choice(list("abcdefgh"), 3)) for _ in range(40)]
+    texts = []
+    for _ in range(50):
+        text = ["x"]
+        for phrase in rng.choice(phrases, 5):
+            at = rng.integers(0, len(text) + 1)
+            text[at:at] = phrase.split()
+        texts.append(" ".join(text))
+    return phrases, texts
+
+
+def test_benchmark_in_several_parts_gives_the_same(spark):
+    phrases, texts = nested_phrases(4)
+    docs = documents(spark, [*((i // 2, text) for i, text in enumerate(texts)), (None, "a"), (7, None)])
+    items = spark.createDataFrame(list(enumerate(phrases)), "item_id bigint, text string")
+    assert decontaminate.part_count(items, 50) > 3
+    by_text = lambda df: sorted(map(repr, df.collect()))
+    for operator in (decontaminate.find_passages, decontaminate.remove_passages):
+        assert by_text(operator(docs, items, window=3, part_bytes=50)) == by_text(operator(docs, items, window=3))
+    cleaned = decontaminate.remove_passages(docs, items, window=3, part_bytes=50)
+    assert cleaned.columns == docs.columns and cleaned.count() == 52
+    assert all(not found.spans for found in decontaminate.find_passages(cleaned, items, window=3).collect())
+
+
+def test_several_parts_without_a_passage(spark):
+    docs = documents(spark, [(1, "a b"), (2, None)])
+    items = spark.createDataFrame([(1, "c d"), (2, "e f")], "item_id bigint, text string")
+    assert sorted(map(repr, decontaminate.remove_passages(docs, items, part_bytes=2).collect())) == sorted(map(repr, docs.collect()))
 
 
 # Tokens ----------------------------------------------------------------------------------
@@ -176,6 +200,12 @@ def test_packed_sequences_hold_every_document(spark, tokenizer, library):
         assert whole[r.offset : r.offset + r.length] == r.ids
 
 
+def test_packing_keeps_large_ids_beside_a_null_one(spark, tokenizer):
+    rows = [(2**60 + 1, "a"), (2**60 + 3, "b"), (None, "c")]
+    packed = packing.pack(packing.token_pieces(documents(spark, rows), tokenizer, limit=64), 64).collect()
+    assert {row.doc_id for row in packed} == {2**60 + 1, 2**60 + 3, None}
+
+
 def test_each_piece_goes_where_the_squares_stay_smallest():
     rng = np.random.default_rng(3)
     lengths, limit = rng.integers(1, 21, 300), 20
