@@ -169,11 +169,11 @@ def classify_files(
     )
 
 
-def adjustment_records(classified: DataFrame) -> DataFrame:
-    """One row per object of each loaded JSON file: file_id and the declared fields."""
+def adjustment_records(classified: DataFrame, of_file: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """One row per object of each loaded JSON file: the columns ``of_file`` and the declared fields."""
     return classified.where(F.col("adjustments").isNotNull()).select(
-        "file_id", F.inline("adjustments")
-    ).select("file_id", *ADJUSTMENT_COLUMNS)
+        *of_file, F.inline("adjustments")
+    ).select(*of_file, *ADJUSTMENT_COLUMNS)
 
 
 def fare_sheet_records(classified: DataFrame, columns: list[str] = FARE_SHEET_COLUMNS) -> DataFrame:
