@@ -1,8 +1,8 @@
 """Token counts that are computed once per distinct text and kept in a cache.
 
 The cache is a folder of Parquet files with a text's digest, its tokenizer's digest and its
-number of tokens.  A run joins its texts to it, encodes only what is missing, once for each
-distinct text, and appends those counts for the next run.
+number of tokens.  A run joins the digests of its texts to it, encodes only what is missing,
+once for each distinct text, and appends those counts for the next run.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.tokens import TokenizerFile
+from meterline.operators.lookup import fits_broadcast
+from meterline.session import stored
 
 CACHE = "digest string, n_tokens bigint, tokenizer string"
 
@@ -33,17 +35,29 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, limit: i
     The append is one Spark write: a run that fails leaves the cache as it was, and two runs
     that add the same digest do no harm.
     """
-    text = normalised(F.col("text"), tokenizer)
-    marked = docs.select("doc_id", "text", F.sha2(text, 256).alias("digest"))
-    distinct = marked.groupBy("digest").agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
+    digest = F.sha2(normalised(F.col("text"), tokenizer), 256)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    marked = stored(docs.select("doc_id", n_bytes.alias("n_bytes"), digest.alias("digest")), "text-digests")
+    texts = docs.select(digest.alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
     known = read_cache(docs, tokenizer, cache)
-    missing = distinct if known is None else distinct.join(known, "digest", "left_anti")
+    if known is None:
+        missing = _one_of_each(texts)
+    else:
+        new = stored(marked.select("digest").distinct().join(known, "digest", "left_anti"), "missing-digests")
+        if fits_broadcast(new):  # then only the missing texts are shuffled
+            missing = _one_of_each(texts.join(F.broadcast(new), "digest"))
+        else:
+            missing = _one_of_each(texts).join(new, "digest", "left_semi")
     counted = missing.mapInArrow(_count(tokenizer), "digest string, n_tokens bigint")
     counted.withColumn("tokenizer", F.lit(tokenizer.version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
     counts = read_cache(docs, tokenizer, cache)
-    return marked.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "digest").join(
-        counts, "digest"
-    ).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return marked.join(counts, "digest").select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
+
+
+def _one_of_each(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("digest").agg(F.first("text").alias("text"))
 
 
 def read_cache(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataFrame | None:
