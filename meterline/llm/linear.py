@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 from meterline.session import stored
 
+#: Among a million features, chance gives under a hundred with a stronger link than this.
+DEVIATIONS = 4.0
+#: Weaker links add more noise than they tell, however sure they are.
+LINKED = 0.11
+RIDGE = 3e-4
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` labelled texts (``label`` double, ``text``), the same ones in every run.
@@ -29,19 +35,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return found.select("label", "text")
 
 
-def telling_rows(sample: DataFrame, columns: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """The sample, reduced to the features that go most with the label, and those features.
+def telling_rows(sample: DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The sample, reduced to the features that go with the label, and those features.
 
-    ``sample`` has ``label``, ``features`` and ``values``, and perhaps more columns.  Features
-    are counted and compared by Spark; only ``columns`` of them, seen in three rows or more,
-    reach the driver, so its memory does not depend on how long the texts are.
+    ``sample`` has ``label``, ``features`` and ``values``, and perhaps more columns.  Spark
+    compares every feature with the label.  All that are seen in three rows or more and are
+    linked with it reach the driver, by over ``DEVIATIONS`` times what chance gives and by a
+    correlation over ``LINKED``; the others, nearly all of a long text, stay behind.
     """
     sample = stored(sample, "labelled-sample")
-    centred = F.col("label") - (sample.agg(F.avg("label")).first()[0] or 0.0)
+    rows, mean, spread = sample.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    centred = (F.col("label") - (mean or 0.0)) / (spread or 1.0)
     cells = sample.select(centred.alias("label"), F.inline(F.arrays_zip("features", "values")))
     strength = F.abs(F.sum(F.col("label") * F.col("values"))) / F.sqrt(F.sum(F.col("values") * F.col("values")))
     best = cells.where("values <> 0").groupBy("features").agg(strength.alias("strength"), F.count("*").alias("seen"))
-    best = best.where("seen >= 3 AND strength > 0").orderBy(F.desc("strength"), "features").limit(columns)
+    best = best.where((F.col("seen") >= 3) & (F.col("strength") > max(DEVIATIONS, LINKED * rows**0.5)))
     names = np.array(sorted(row[0] for row in best.collect()), dtype=np.int64)
 
     def reduce(batches):
@@ -59,16 +67,17 @@ def telling_rows(sample: DataFrame, columns: int) -> tuple[pd.DataFrame, np.ndar
 
 
 class SparseRows:
-    """Rows of features with values; every column is scaled to the same mean square."""
+    """Rows of features with values; every column is scaled to the same mean square, or by ``scale``."""
 
-    def __init__(self, features, values, names: np.ndarray):
+    def __init__(self, features, values, names: np.ndarray, scale: np.ndarray | None = None):
         sizes = [len(f) for f in features]
         self.rows, self.names = len(sizes), names
         self.row = np.repeat(np.arange(self.rows), sizes)
         self.column = np.searchsorted(names, np.concatenate([*features, np.zeros(0, dtype=np.int64)]).astype(np.int64))
         value = np.concatenate([*values, np.zeros(0)]).astype(np.float64)
-        square = np.bincount(self.column, value**2, len(names)) / max(1, self.rows)
-        self.scale = 1 / np.sqrt(square + 1e-12)
+        if scale is None:
+            scale = 1 / np.sqrt(np.bincount(self.column, value**2, len(names)) / max(1, self.rows) + 1e-12)
+        self.scale = scale
         self.value = value * self.scale[self.column]
 
     def times(self, weights: np.ndarray) -> np.ndarray:

@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid, telling_rows
+from meterline.llm.linear import RIDGE, SparseRows, labelled_sample, minimise, sigmoid, telling_rows
 
 SAMPLE_ROWS = 8_000
 FEATURE_BITS = 22
-COLUMNS = 200
 REMEMBERED = 1_000_000
 AGAIN = 1 << FEATURE_BITS
 #: Capitals, small letters (and all beyond ASCII) and digits by kind; marks stay themselves.
@@ -93,7 +92,9 @@ class QualityModel:
         return quality(text)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = SAMPLE_ROWS, ridge: float = RIDGE
+) -> QualityModel:
     """Learn the grades in column ``label`` from up to ``max_rows`` labelled texts of ``docs``.
 
     Any ordered numbers can be grades; the model knows those that occur in the sample.
@@ -121,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
     sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(
         features, "label double, features array<int>, values array<float>"
     )
-    sample, names = telling_rows(sample, COLUMNS)
+    sample, names = telling_rows(sample)
     grades, grade = np.unique(sample["label"].to_numpy(dtype=float), return_inverse=True)
     if len(grades) < 2:
         return QualityModel({}, [], grades.tolist() or [0.0])
@@ -138,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_
         up_to = np.hstack([np.zeros((n, 1)), up_to, np.ones((n, 1))])  # chance of each grade or a lower one
         upper, lower = up_to[np.arange(n), grade + 1], up_to[np.arange(n), grade]
         chance = np.maximum(upper - lower, 1e-12)
-        slope = rows.transposed_times(1 - upper - lower) / n + 1e-4 * weights
+        slope = rows.transposed_times(1 - upper - lower) / n + ridge * weights
         by_cut = np.zeros((n, cuts + 2))
         by_cut[np.arange(n), grade + 1] -= upper * (1 - upper) / chance
         by_cut[np.arange(n), grade] += lower * (1 - lower) / chance

@@ -1,9 +1,9 @@
 """A toxicity classifier that does not react to which group a text mentions.
 
-A logistic model over words and word beginnings learns from labelled texts.  For every
-identity term found in them, the text is imagined with another term of the same group in
-its place; the squared change of the score is added to what the fit minimises.  A neutral
-mention of a group then adds nothing to a score, even where toxic texts mention it often.
+A logistic model over words and word beginnings learns from labelled texts.  Every such text
+that names a group is also written with each other term of the same kind in its place, and
+the squared change of its score is added to what the fit minimises.  A neutral mention of a
+group then adds nothing to a score, even where toxic texts mention it often.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.decontaminate import words_of
-from meterline.llm.linear import SparseRows, labelled_sample, minimise, sigmoid, telling_rows
+from meterline.llm.linear import RIDGE, SparseRows, labelled_sample, minimise, sigmoid, telling_rows
 
 SAMPLE_ROWS = 8_000
 FEATURE_BITS = 22
-COLUMNS = 200
 REMEMBERED = 1_000_000
+SWAPS = pa.list_(pa.list_(pa.struct([("feature", pa.int32()), ("change", pa.int32())])))
 #: Terms that can stand for one another in a sentence without making it more or less toxic.
 IDENTITY_GROUPS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
@@ -84,13 +84,16 @@ def fit_toxicity(
     identity_groups=IDENTITY_GROUPS,
     swap_penalty: float = 10.0,
     max_rows: int = SAMPLE_ROWS,
+    ridge: float = RIDGE,
 ) -> ToxicityModel:
     """Learn from up to ``max_rows`` of the texts in ``docs`` that ``labels`` marks with 1 or 0.
 
     ``max_rows`` bounds what reaches the driver.  Rows with a null id, label or text teach
     nothing.  With no labelled text at all, every score is 0.5.
     """
-    terms = {term.encode() for group in identity_groups for term in group}
+    others = {
+        term.encode(): [other.encode() for other in group if other != term] for group in identity_groups for term in group
+    }
 
     def features(batches):
         for batch in batches:
@@ -101,27 +104,32 @@ def fit_toxicity(
                     batch.column(0),
                     pa.array([list(c) for c in counts], pa.list_(pa.int32())),
                     pa.array([list(c.values()) for c in counts], pa.list_(pa.float32())),
-                    pa.array([sorted(w.decode() for w in some & terms) for some in words], pa.list_(pa.string())),
+                    pa.array([swapped_texts(some, others) for some in words], SWAPS),
                 ],
-                names=["label", "features", "values", "terms"],
+                names=["label", "features", "values", "swaps"],
             )
 
     sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(
-        features, "label double, features array<int>, values array<float>, terms array<string>"
+        features, "label double, features array<int>, values array<float>, swaps array<array<struct<feature:int,change:int>>>"
     )
-    sample, names = telling_rows(sample, COLUMNS)
+    sample, names = telling_rows(sample)
     if sample.empty:
         return ToxicityModel({}, 0.0)
     target = sample["label"].to_numpy()
     rows = SparseRows(sample["features"], sample["values"], names)
-    swaps = _swaps(Counter(term for terms in sample["terms"] for term in terms), identity_groups, rows, len(sample))
-    ridge = 1e-4
+    text_of, swaps = _changes(sample["swaps"], rows)
+    share_of_text = 1 / np.bincount(text_of, minlength=len(sample))[text_of]
 
     def gradient(at: np.ndarray) -> np.ndarray:
         weights, bias = at[:-1], at[-1]
-        error = (sigmoid(rows.times(weights) + bias) - target) / len(target)
-        slope = rows.transposed_times(error) + ridge * weights
-        slope += 2 * swap_penalty * swaps.T @ (swaps @ weights)
+        logit = rows.times(weights) + bias
+        score = sigmoid(logit)
+        error = (score - target) / len(target)
+        swapped = sigmoid(logit[text_of] + swaps.times(weights))
+        change = 2 * swap_penalty / len(target) * share_of_text * (score[text_of] - swapped)
+        of_swapped = -change * swapped * (1 - swapped)
+        error += np.bincount(text_of, change * (score * (1 - score))[text_of] + of_swapped, len(target))
+        slope = rows.transposed_times(error) + swaps.transposed_times(of_swapped) + ridge * weights
         return np.append(slope, error.sum())
 
     share = np.clip(target.mean(), 0.001, 0.999)
@@ -129,18 +137,25 @@ def fit_toxicity(
     return ToxicityModel(dict(zip(rows.names.tolist(), (at[:-1] * rows.scale).tolist())), float(at[-1]))
 
 
-def _swaps(found: Counter, identity_groups, rows: SparseRows, texts: int) -> np.ndarray:
-    """A row for each swap of a found term: how it changes the features, weighted by how often it occurs."""
-    place = {name: i for i, name in enumerate(rows.names.tolist())}
-    changes = [np.zeros(len(place))]
-    for group in identity_groups:
-        for term in group:
-            for other in group:
-                if found[term] and other != term:
-                    change = np.zeros(len(place))
-                    for word, sign in ((other, 1), (term, -1)):
-                        for feature in word_features(word.encode()):
-                            if feature in place:
-                                change[place[feature]] += sign * rows.scale[place[feature]]
-                    changes.append(change * np.sqrt(found[term] / texts))
-    return np.array(changes)
+def swapped_texts(words: set[bytes], others: dict[bytes, list[bytes]]) -> list[list[dict]]:
+    """For each way to put another group's term in a text: how that changes the counts of its features."""
+    swaps = []
+    for term in sorted(words & others.keys()):
+        for other in others[term]:
+            change = Counter(() if other in words else word_features(other))
+            change.subtract(word_features(term))
+            swaps.append([{"feature": feature, "change": by} for feature, by in change.items() if by])
+    return swaps
+
+
+def _changes(swaps: pd.Series, rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
+    """The text that each swap belongs to, and the swaps as rows scaled like the texts themselves."""
+    known = set(rows.names.tolist())
+    text_of, features, values = [], [], []
+    for text, of_text in enumerate(swaps):
+        for swap in of_text:
+            kept = [(change["feature"], change["change"]) for change in swap if change["feature"] in known]
+            text_of.append(text)
+            features.append([feature for feature, _ in kept])
+            values.append([by for _, by in kept])
+    return np.array(text_of, dtype=np.int64), SparseRows(features, values, rows.names, rows.scale)
