@@ -29,14 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id, once.
+    """Of every group of near copies, keep one: the document with the smallest id.
 
-    Documents without an id can't be told apart and stay.
+    Rows are told apart by a number of their own, so documents without an id are compared too,
+    and different texts under one id both stay.
     """
-    found = fingerprints.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(docs.where("doc_id IS NULL"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = fingerprints.near_duplicates(texts, shingle_words=4, max_bits=4).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("kept")).select("kept._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
