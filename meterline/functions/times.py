@@ -21,6 +21,11 @@ def clock_hour(time: str | Column) -> Column:
     return clock_slot(time, 60)
 
 
+def calendar_month(time: str | Column) -> Column:
+    """The first day of the month that holds a ``timestamp_ntz``."""
+    return F.trunc(F.to_date(_col(time)), "MM")
+
+
 def next_full_minute(time: str | Column) -> Column:
     """The first full minute at or after a ``timestamp_ntz``."""
     minute = clock_slot(time, 1)

@@ -6,15 +6,19 @@ ingest_ts, and of tied ones the greatest compared column by column.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterline.operators import demand, sketches, timelines
+from meterline.operators import demand, flow_rank, sketches, timelines, usual_value
 from meterline.operators.versions import latest_version
 from meterline.plans.write_jobs import TRIPS_CURRENT_SQL
 from meterline.session import new_run_dir, stored
 from meterline.sources import fixtures as fx
 from meterline.sources.tables import read_fixture_files, read_trips, read_zones
 
+FARES_KNOWN_UNTIL = datetime(2026, 12, 1)
 FARE_RANKS = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 
 
@@ -117,3 +121,28 @@ def fare_sketches_per_day(spark: SparkSession, data_dir: str, sketch_dir: str |
     summaries.write.parquet(sketch_dir)
     weeks = sketches.trailing_ranges(spark.read.schema(summaries.schema).parquet(sketch_dir), 7, FARE_RANKS)
     return weeks.withColumnRenamed("distinct_keys", "distinct_trips")
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone with the share of steps that end there when cabs go from trip to trip."""
+    zones = read_zones(spark, data_dir).select("zip", "zone_name")
+    return flow_rank.flow_rank(current_trips(spark, data_dir), zones, "pickup_zip", "dropoff_zip", "zip")
+
+
+def meter_fare_check(spark: SparkSession, data_dir: str, known_until: datetime = FARES_KNOWN_UNTIL) -> DataFrame:
+    """Each fare of a trip from ``known_until`` on beside the one usual for its distance and duration.
+
+    What is usual is learnt from earlier trips alone.  It is null for a trip without a finite
+    distance or without an end.
+    """
+    minutes = F.timestamp_diff("MICROSECOND", F.col("pickup_ts"), F.col("dropoff_ts")) / 60_000_000
+    later = F.col("pickup_ts") >= F.lit(known_until).cast("timestamp_ntz")
+    trips = current_trips(spark, data_dir).select(
+        "trip_id", "fare_amount", "trip_distance", minutes.alias("minutes"), later.alias("later")
+    )
+    trips = stored(trips, "metered-fares")  # the fit reads them several times
+    inputs = ["trip_distance", "minutes"]
+    weights = usual_value.fit_usual(trips.where(~F.col("later")), "fare_amount", inputs)
+    usual = F.lit(None).cast("double") if weights is None else usual_value.expected(weights, inputs)
+    known = usual_value.is_finite(F.col("trip_distance"))
+    return trips.where("later").select("trip_id", "fare_amount", F.when(known, usual).alias("expected_fare"))

@@ -7,10 +7,11 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import duckdb
+import numpy as np
 import pytest
 
-from conftest import assert_matches_sql, normalized
-from meterline.operators import demand, timelines
+from conftest import assert_matches_sql, duckdb_rows, normalized
+from meterline.operators import demand, flow_rank, timelines, usual_value
 from meterline.plans import trip_analyses as analyses
 from meterline.sources import fixtures as fx
 from meterline.sources.tables import TRIPS_SCHEMA, read_fixture_files
@@ -130,3 +131,57 @@ def test_weeks_answered_from_sketches_are_within_their_error(spark, data_root, f
                 continue
             low, high = fares.index(fare) + 1, len(fares) - fares[::-1].index(fare)
             assert low - 1 <= rank * len(fares) + 0.01 * len(fares) + 1 and high >= rank * len(fares) - 0.01 * len(fares) - 1
+
+
+# Flows and fares -------------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_zone_flow_rank_solves_the_long_run(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    flows = duckdb_rows(
+        f"SELECT pickup_zip, dropoff_zip, count(*) FROM ({analyses.TRIPS_CURRENT_SQL}) GROUP BY ALL", data_dir
+    )
+    zones = duckdb_rows("SELECT zip, zone_name FROM taxi_zones ORDER BY zip", data_dir)
+    place = {zip_: i for i, (zip_, _) in enumerate(zones)}
+    counts = np.zeros((len(zones), len(zones)))
+    for start, end, trips_ in flows:
+        if start in place and end in place:
+            counts[place[start], place[end]] = trips_
+    leaving = counts.sum(axis=1, keepdims=True)
+    steps = np.where(leaving > 0, 0.85 * counts / np.maximum(leaving, 1) + 0.15 / len(zones), 1 / len(zones))
+    want = np.linalg.lstsq(np.vstack([steps.T - np.eye(len(zones)), np.ones(len(zones))]), np.eye(len(zones) + 1)[-1], rcond=None)[0]
+    got = sorted(map(tuple, analyses.zone_flow_rank(spark, data_dir).collect()))
+    assert [row[:2] for row in got] == zones
+    assert np.allclose([row[2] for row in got], want, atol=1e-9)
+
+
+def test_flow_rank_without_trips_is_even(spark):
+    places = spark.createDataFrame([(1, "a"), (2, "b")], "zip int, zone_name string")
+    table = trips(spark, pickup_zip=[1, None, 9], dropoff_zip=[9, 1, 2])
+    assert [r.score for r in flow_rank.flow_rank(table, places, "pickup_zip", "dropoff_zip", "zip").collect()] == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_expected_fares_are_near_the_metered_ones(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r.trip_id: r for r in analyses.meter_fare_check(spark, data_dir).collect()}
+    current = duckdb_rows(f"SELECT trip_id, fare_amount, trip_distance, dropoff_ts, pickup_ts FROM ({analyses.TRIPS_CURRENT_SQL})", data_dir)
+    later = {r[0]: r for r in current if r[4] >= analyses.FARES_KNOWN_UNTIL}
+    assert got.keys() == later.keys()
+    usual = np.median([r[1] for r in current if r[0] not in later and r[1] is not None])
+    for trip_id, (_, fare, distance, end, _) in later.items():
+        assert got[trip_id].fare_amount == fare or math.isnan(fare)
+        assert (got[trip_id].expected_fare is None) == (end is None or distance is None or not math.isfinite(distance))
+    both = [r for r in got.values() if r.fare_amount is not None and r.expected_fare is not None]
+    errors = [abs(r.fare_amount - r.expected_fare) for r in both]
+    assert np.median(errors) <= np.median([abs(r.fare_amount - usual) for r in both]) / 100
+
+
+def test_usual_values_of_few_rows(spark):
+    rows = lambda *values: spark.createDataFrame(values, "y double, a double, b double")
+    assert usual_value.fit_usual(rows((1.0, None, 2.0), (math.nan, 1.0, 1.0)), "y", ["a", "b"]) is None
+    weights = usual_value.fit_usual(rows((4.0, 1.0, 0.0)), "y", ["a", "b"])
+    assert weights[0] + weights[1] == pytest.approx(4)
+    line = [(3.0 + 2 * a - b, float(a), float(b)) for a in range(9) for b in range(9)]
+    assert usual_value.fit_usual(rows(*line, (900.0, 1.0, 1.0)), "y", ["a", "b"]) == pytest.approx([3, 2, -1])
