@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SLICES = 64
+#: Hosts and path starts that one task sorts.
+SLICE_KEYS = 100_000
 
 
 def host_of(url: Column) -> Column:
@@ -25,7 +26,7 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", slices: int = SLICES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", slice_keys: int = SLICE_KEYS) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``.  A rule fits its host and all
@@ -45,7 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", slice
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     split = split.withColumn("start", F.substring("path", 1, max(lengths, default=0)))
     each = F.explode(F.lit(lengths).cast("array<int>"))
-    keys = split.select("host", "start").distinct().select("host", "start", each.alias("length"))
+    starts = split.select("host", "start").distinct()
+    slices = F.ceil(starts.agg(F.count("*")).scalar() / slice_keys)
+    keys = starts.select("host", "start", each.alias("length"))
     keys = keys.where(F.char_length("start") >= F.col("length"))
     keys = keys.withColumn("path", F.expr("substring(start, 1, length)")).join(
         rules.select("path").distinct(), "path", "left_semi"
@@ -75,16 +78,16 @@ def _with_stacks(rules: DataFrame) -> DataFrame:
     return within.join(outer, ["path", "outer"]).groupBy("path", "key").agg(F.collect_list("open").alias("stack"))
 
 
-def _sweep(keys: DataFrame, rules: DataFrame, slices: int) -> DataFrame:
+def _sweep(keys: DataFrame, rules: DataFrame, slices: Column) -> DataFrame:
     """The best rule for each host and path start.
 
     Keys are dealt at random into slices that are sorted one by one; the rules go to every slice.
     """
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint")))
+    every = F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest(slices, F.lit(1))))
     rules = rules.select("path", "key", every.alias("slice"), F.lit(0).alias("kind"), "stack",
                          F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("start"))
     stack = rules.schema["stack"].dataType
-    keys = keys.select("path", "key", F.pmod(F.xxhash64("key", "start"), F.lit(slices)).alias("slice"), F.lit(1).alias("kind"),
+    keys = keys.select("path", "key", (F.pmod(F.xxhash64("key", "start"), slices) + 1).alias("slice"), F.lit(1).alias("kind"),
                        F.lit(None).cast(stack).alias("stack"), "host", "start")
     in_order = Window.partitionBy("path", "slice").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
     swept = keys.unionByName(rules).withColumn("stack", F.last("stack", ignorenulls=True).over(in_order)).where("kind = 1")

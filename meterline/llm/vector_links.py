@@ -8,6 +8,8 @@ are computed again in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from meterline.llm.components import smallest_reachable
 from meterline.session import stored
 
-TILE_ROWS = 2048
+TILE_ROWS = 8192
+#: Rows of a tile whose products are held at a time.
+BLOCK_ROWS = 512
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -41,7 +45,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, tile_rows: int = T
         rows.where("content IS NOT NULL")
         .groupBy("content")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("label").alias("label"),
-             F.any_value(F.col("embedding").cast("array<double>")).alias("vector")),
+             F.any_value("embedding").alias("vector")),
         "vectors",
     )
     found = stored(_tiles(distinct, tile_rows).groupBy("label", "size", "one", "other").applyInArrow(
@@ -77,21 +81,22 @@ def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _compare(threshold: float):
+    block_rows = BLOCK_ROWS
+
     def run(tile: pa.Table) -> pa.Table:
         node, copies, part, one = (tile.column(c).to_numpy() for c in ("node", "copies", "part", "one"))
         vectors = tile.column("vector").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        within = tile.column("other")[0].as_py() == one[0]
         first = np.flatnonzero(part == one)
-        second = np.flatnonzero(part != one)
-        if tile.column("other")[0].as_py() == one[0]:
-            second = first
-            i, j = linked_pairs(vectors, None, threshold)
-        else:
-            i, j = linked_pairs(vectors[first], vectors[second], threshold)
-        i, j = first[i], second[j]
-        links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
-        root = node[_roots(len(node), i, j)]
+        second = first if within else np.flatnonzero(part != one)
+        links, root = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
+        for i, j in linked_pairs(vectors[first], None if within else vectors[second], threshold, block_rows):
+            i, j = first[i], second[j]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            root = _joined(root, i, j)
         linked = links > 0
-        return pa.table({"node": node[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
+        return pa.table({"node": node[linked], "links": links[linked], "root": node[root[linked]]})
 
     return run
 
@@ -103,41 +108,50 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, scale, np.linalg.norm(unit - whole * scale[:, None], axis=1)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i in ``a``, j in ``b``) whose cosine reaches the threshold; with no ``b``, i < j within ``a``."""
+def linked_pairs(
+    a: np.ndarray, b: np.ndarray | None, threshold: float, block_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i in ``a``, j in ``b``) whose cosine reaches the threshold; with no ``b``, i < j within ``a``.
+
+    They come in one batch for each ``block_rows`` of ``a``, so that a group of many near vectors never fills the memory.
+    """
     unit_a = _unit(a)
     unit_b = unit_a if b is None else _unit(b)
     (qa, sa, ea), (qb, sb, eb) = quantised(unit_a), quantised(unit_b)
     # sums of products of 8-bit integers are exact in this type
     exact = np.float32 if 127 * 127 * a.shape[1] < 2**24 else np.float64
-    about = (qa.astype(exact) @ qb.T.astype(exact)) * sa[:, None] * sb[None, :]
-    # x.y = (x - dx).(y - dy) + dx.y + (x - dx).dy, with |y| = 1 and |x - dx| <= 1 + |dx|
-    about += ea[:, None] + (1 + ea[:, None]) * eb[None, :]
-    i, j = np.nonzero(about >= threshold - 1e-9)
-    if b is None:
-        i, j = i[i < j], j[i < j]
-    sure = np.zeros(len(i), dtype=bool)
-    for start in range(0, len(i), 1 << 16):
-        block = slice(start, start + (1 << 16))
-        sure[block] = np.einsum("ij,ij->i", unit_a[i[block]], unit_b[j[block]]) >= threshold
-    return i[sure], j[sure]
+    qb = qb.T.astype(exact)
+    for start in range(0, len(a), block_rows):
+        rows, after = slice(start, start + block_rows), start if b is None else 0
+        about = (qa[rows].astype(exact) @ qb[:, after:]) * sa[rows, None] * sb[after:]
+        # x.y = (x - dx).(y - dy) + dx.y + (x - dx).dy, with |y| = 1 and |x - dx| <= 1 + |dx|
+        about += ea[rows, None] + (1 + ea[rows, None]) * eb[after:]
+        i, j = np.nonzero(about >= threshold - 1e-9)
+        i, j = i + start, j + after
+        if b is None:
+            i, j = i[i < j], j[i < j]
+        sure = np.zeros(len(i), dtype=bool)
+        for some in range(0, len(i), 1 << 16):
+            pairs = slice(some, some + (1 << 16))
+            sure[pairs] = np.einsum("ij,ij->i", unit_a[i[pairs]], unit_b[j[pairs]]) >= threshold
+        yield i[sure], j[sure]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``n`` positions, the smallest one that it is connected to by the pairs."""
-    root = np.arange(n)
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root`` gives each position the smallest one it is connected to; the same with the pairs (i, j) added."""
     while len(i):
-        lower = np.minimum(root[i], root[j])
+        i, j = root[i], root[j]
+        apart = i != j
+        i, j = i[apart], j[apart]
         new = root.copy()
-        np.minimum.at(new, root[i], lower)
-        np.minimum.at(new, root[j], lower)
-        new = new[new]
-        if (new == root).all():
-            break
+        np.minimum.at(new, np.maximum(i, j), np.minimum(i, j))
+        while (new != new[new]).any():
+            new = new[new]
         root = new
     return root
