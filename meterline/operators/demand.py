@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from meterline.functions.text import normalize_code
 from meterline.functions.times import clock_hour, clock_slot
 from meterline.operators.lookup import lookup_join
+from meterline.session import stored
 
 SLOT_MINUTES = 5
 MILES_APART = 0.105
 #: A little over the distance apart, so that rounding never puts two close trips beyond neighbouring steps.
 MILES_STEP = 0.11
+#: Distances beyond so many steps, infinite ones included, share the outermost step.
+LAST_STEP = 1e15
 
 
 def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -42,10 +45,13 @@ def unusual_zone_hours(trips: DataFrame, times_spread: float = 4.0) -> DataFrame
     without trips included, and ``spread`` the median distance from it.  An hour is unusual if
     it is more than ``times_spread`` times the spread away, where the spread counts as 1 at
     least.  Trips without a pickup zone, or with the unknown zone 0, are left out.
+
+    The counts, one row per zone and hour, are stored, so that trips are read once.
     """
     counted = trips.where("pickup_zip <> 0").groupBy("pickup_zip", clock_hour("pickup_ts").alias("hour_start")).agg(
         F.count("*").alias("trip_count")
     )
+    counted = stored(counted, "zone-hours")
     first, last = counted.agg(F.min("hour_start"), F.max("hour_start")).first()
     hours = F.sequence(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
     every = counted.select("pickup_zip").distinct().select("pickup_zip", F.explode(hours).alias("hour_start"))
@@ -64,11 +70,12 @@ def suspected_double_charges(trips: DataFrame) -> DataFrame:
     equally long.  Trips meet in small cells of time and distance: each looks for partners in
     its own cell, and in those beside it that no partner looks back from.
     """
+    steps = F.greatest(F.least(F.col("trip_distance") / MILES_STEP, F.lit(LAST_STEP)), F.lit(-LAST_STEP))
     sound = trips.select(
         "trip_id", "pickup_ts", "total_amount", "trip_distance", "pickup_zip", "dropoff_zip",
         normalize_code("vendor_code").alias("vendor"),
         clock_slot("pickup_ts", SLOT_MINUTES).alias("slot"),
-        F.floor(F.col("trip_distance") / MILES_STEP).alias("step"),
+        F.floor(steps).alias("step"),
     ).where("vendor IS NOT NULL AND pickup_zip <> 0 AND dropoff_zip <> 0 AND trip_distance IS NOT NULL")
     beside = F.array(*[
         F.struct(F.lit(later).alias("later"), F.lit(longer).alias("longer"))

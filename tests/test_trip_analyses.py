@@ -108,6 +108,12 @@ def test_double_charges_at_the_limits(spark):
     assert got == [(2, 3), (2, 4), (2, 9)]
 
 
+def test_double_charges_with_endless_distances(spark):
+    table = trips(spark, trip_id=[1, 2, 3, 4, 5, 6], trip_distance=[math.inf, math.inf, 1e300, 1e300, -math.inf, -1e300])
+    got = [(r.trip_id, r.other_trip_id) for r in demand.suspected_double_charges(table).collect()]
+    assert got == [(3, 4)]
+
+
 # Sketches --------------------------------------------------------------------------------
 
 
