@@ -8,10 +8,14 @@ executor can reach.  Jobs that only read need no such folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_step_folders: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
 
 
 def build_session(app_name: str = "meterline", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -49,5 +53,25 @@ def stored(df: DataFrame, job_name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read of files, not the steps before.
     """
     path = new_run_dir(df.sparkSession, job_name)
+    if (folders := _step_folders.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def steps_removed(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the folders that ``stored`` makes within the block, once it ends.
+
+    Write the block's result before that, as it may read them.  The list of folders is given, so
+    that others made in the same run can be added.  A block that fails leaves them all.
+    """
+    folders = []
+    outer = _step_folders.set(folders)
+    try:
+        yield folders
+    finally:
+        _step_folders.reset(outer)
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
