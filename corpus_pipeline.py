@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import decontaminate, fingerprints, packing, queries
-from meterline.session import stored
+from meterline.session import new_run_dir, steps_removed, stored
 from meterline.sources.tables import read_table
 
 
@@ -65,7 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents")
+    """The packed sequences.  What a stage wrote goes when the next one's result is written; the last one's stays."""
+    docs, written = read_table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with steps_removed(spark) as steps:
+            result = stage(spark, docs, data_dir)
+            folder = new_run_dir(spark, name.replace(" ", "-"))
+            result.write.parquet(folder)
+            steps += written
+        docs, written = spark.read.schema(result.schema).parquet(folder), [folder]
     return docs
