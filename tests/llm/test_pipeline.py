@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from glob import glob
 from zlib import crc32
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterline.llm import queries, toxicity
+from meterline.session import new_run_dir
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest int"
 PLAIN = "bread water train letter garden music winter paper window summer river lamp stone field".split()
@@ -77,6 +80,7 @@ def test_one_of_each_group_stays(spark):
 
 
 def test_pipeline_from_documents_to_sequences(spark, folder):
+    before = set(glob(new_run_dir(spark, "*")[:-12] + "*"))
     packed = corpus_pipeline.run(spark, folder).toPandas()
     labels = pd.read_parquet(f"{folder}/labels.parquet").set_index("doc_id")
     good = set(labels.index[(labels.quality == 1) & (labels.toxic == 0)])
@@ -84,6 +88,8 @@ def test_pipeline_from_documents_to_sequences(spark, folder):
     assert len(kept & good) > 0.95 * len(good) and len(kept - good - {9000, 9001}) < 0.1 * len(labels)
     assert packed.groupby("sequence_id").length.sum().max() <= queries.SEQUENCE_TOKENS
     assert len(packed[packed.doc_id == 2]) <= 1
+    left = set(glob(new_run_dir(spark, "*")[:-12] + "*")) - before
+    assert [os.path.basename(f)[:17] for f in left] == ["best-fit-packing-"]
 
 
 def test_pipeline_stages_over_no_documents(spark, folder):
