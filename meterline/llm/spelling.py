@@ -27,7 +27,7 @@ from meterline.session import stored
 #: Letters of words in their lower-case form for a-z; the rest is taken as written.
 LETTERS = "a-zÀ-ÿ"
 HELD_WORDS = 200_000
-BLOCK_LETTERS = 500_000
+BLOCK_LETTERS = 100_000
 #: How a word has a pair: by one letter left out, by one left out that comes twice in a row, or by a cut.
 LEFT_OUT, LEFT_OUT_DOUBLE, CUT = range(3)
 FORWARD, BACKWARD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
