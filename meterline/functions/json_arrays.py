@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-# A JSON number as Spark's VARIANT reports it: integer, decimal or double.
-NUMBER_KINDS = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+# What VARIANT reports for a null, or for a JSON number: integer, decimal or double.
+NULL_OR_NUMBER = r"^(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+NULL_OR_OBJECT = r"^(VOID$|OBJECT<)"
 
 
 def _col(c: str | Column) -> Column:
@@ -78,37 +79,26 @@ def kind(value: Column) -> Column:
 
 
 def field_kind(element: Column, path: str) -> Column:
-    return kind(F.variant_get(element, path, "variant"))
+    """The kind of the value at ``path``; an absent one counts as null."""
+    return F.coalesce(kind(F.variant_get(element, path, "variant")), F.lit("VOID"))
 
 
 def is_object(element: Column) -> Column:
     return kind(element).startswith("OBJECT<")
 
 
-def _absent_or(kind_col: Column, *allowed: str) -> Column:
-    return kind_col.isNull() | kind_col.isin("VOID", *allowed)
-
-
 def adjustment_fields_ok(element: Column) -> Column:
     """True when an object's declared fields hold the declared kinds or are absent/null:
     trip_id integer, amount number, reason string, meta {src string, seq integer},
-    tags array of strings."""
-    meta = field_kind(element, "$.meta")
-    tags = field_kind(element, "$.tags")
-    amount = field_kind(element, "$.amount")
+    tags array of strings.  Each kind is looked up once, as that is most of the work."""
     return (
-        _absent_or(field_kind(element, "$.trip_id"), "BIGINT")
-        & (amount.isNull() | (amount == "VOID") | amount.rlike(NUMBER_KINDS))
-        & _absent_or(field_kind(element, "$.reason"), "STRING")
-        & (
-            _absent_or(meta)
-            | (
-                meta.startswith("OBJECT<")
-                & _absent_or(field_kind(element, "$.meta.src"), "STRING")
-                & _absent_or(field_kind(element, "$.meta.seq"), "BIGINT")
-            )
-        )
-        & _absent_or(tags, "ARRAY<STRING>", "ARRAY<VOID>")
+        field_kind(element, "$.trip_id").isin("VOID", "BIGINT")
+        & field_kind(element, "$.amount").rlike(NULL_OR_NUMBER)
+        & field_kind(element, "$.reason").isin("VOID", "STRING")
+        & field_kind(element, "$.meta").rlike(NULL_OR_OBJECT)
+        & field_kind(element, "$.meta.src").isin("VOID", "STRING")
+        & field_kind(element, "$.meta.seq").isin("VOID", "BIGINT")
+        & field_kind(element, "$.tags").isin("VOID", "ARRAY<STRING>", "ARRAY<VOID>")
     )
 
 
@@ -116,5 +106,6 @@ def all_objects(elements: Column) -> Column:
     return F.forall(elements, is_object)
 
 
-def all_adjustments(elements: Column) -> Column:
-    return F.forall(elements, lambda e: is_object(e) & adjustment_fields_ok(e))
+def all_adjustments(objects: Column) -> Column:
+    """True when every one of these objects has well-kinded adjustment fields."""
+    return F.forall(objects, adjustment_fields_ok)
