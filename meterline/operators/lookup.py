@@ -23,6 +23,21 @@ def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return lookup.limit(max_rows + 1).count() <= max_rows
 
 
+def drop_unwanted(
+    facts: DataFrame, wanted: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """``facts`` before they are joined to the rows of ``wanted`` by ``key``, without those that can't match.
+
+    They are left out where they lie, so that few facts are shuffled, if the distinct keys of
+    ``wanted`` are few enough to broadcast; otherwise all facts stay for the join to tell apart.
+    ``wanted`` is read once more for this.
+    """
+    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    if not fits_broadcast(keys, max_broadcast_rows):
+        return facts
+    return facts.join(F.broadcast(keys), key, "left_semi").select(*facts.columns)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import clock_hour, next_full_minute
+from meterline.operators.lookup import drop_unwanted
 
 
 def as_of_join(
@@ -20,8 +21,9 @@ def as_of_join(
 
     That is the row of ``versions`` with this key and the greatest ``since`` no later than
     ``at``; of several, the greatest compared column by column.  ``values`` are null if there is
-    none, or if the key or time is null.  Every row stays, once.
+    none, or if the key or time is null.  Every row stays, once.  ``rows`` are read twice.
     """
+    versions = drop_unwanted(versions, rows, key)
     others = [c for c in versions.columns if c not in (key, since)]
     newest = versions.where(F.col(key).isNotNull()).groupBy(key, since).agg(F.max(F.struct(*others)).alias("_row"))
     version = F.struct(F.col(since).alias("_since"), *[F.col(since if v == since else f"_row.{v}").alias(v) for v in values])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators.lookup import drop_unwanted
 from meterline.operators.versions import latest_version
 from meterline.plans.fixture_jobs import typed_fare_sheet
 from meterline.session import new_run_dir, stored
@@ -49,9 +50,11 @@ def reconciled_fares(sheets: DataFrame, trips: DataFrame) -> DataFrame:
 
     ``status`` is ``incomplete`` without a trip id or fare on the sheet, ``no_trip`` or
     ``no_meter_fare`` where there is nothing to compare with, ``agrees`` for fares less than
-    half a cent apart, else ``differs``.
+    half a cent apart, else ``differs``.  ``sheets`` are read twice.
     """
-    meter = latest_version(trips).select("trip_id", F.col("fare_amount").alias("meter_fare"), F.lit(True).alias("_found"))
+    meter = latest_version(drop_unwanted(trips, sheets, "trip_id")).select(
+        "trip_id", F.col("fare_amount").alias("meter_fare"), F.lit(True).alias("_found")
+    )
     status = (
         F.when(F.col("trip_id").isNull() | F.col("sheet_fare").isNull(), "incomplete")
         .when(F.col("_found").isNull(), "no_trip")
@@ -67,4 +70,5 @@ def reconciled_fares(sheets: DataFrame, trips: DataFrame) -> DataFrame:
 
 def fare_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = fx.latest_deliveries(read_fixture_files(spark, data_dir))
-    return reconciled_fares(typed_fare_sheet(fx.load_csv_strings(newest)), read_trips(spark, data_dir))
+    sheets = stored(typed_fare_sheet(fx.load_csv_strings(newest)), "fare-sheets")  # so that files are parsed once
+    return reconciled_fares(sheets, read_trips(spark, data_dir))

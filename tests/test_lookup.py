@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.operators.lookup import fits_broadcast, lookup_join
+from meterline.operators.lookup import drop_unwanted, fits_broadcast, lookup_join
 
 FACTS = [(i, 7 if i % 3 == 0 else (None if i % 11 == 0 else i % 13)) for i in range(300)]
 LOOKUP = [(k, f"zone {k}") for k in range(0, 10)]
@@ -44,3 +44,12 @@ def test_broadcast_check_is_capped(spark):
     lookup = spark.createDataFrame(LOOKUP, "zip int, name string")
     assert fits_broadcast(lookup, max_rows=10)
     assert not fits_broadcast(lookup, max_rows=9)
+
+
+def test_facts_without_a_wanted_key_are_dropped_if_the_keys_are_few(spark):
+    facts = spark.createDataFrame(FACTS, "fact_id int, k int")
+    wanted = spark.createDataFrame([(3,), (7,), (7,), (None,), (99,)], "k int")
+    kept = drop_unwanted(facts, wanted, "k", max_broadcast_rows=3)
+    assert kept.columns == facts.columns
+    assert sorted(map(tuple, kept.collect())) == [row for row in FACTS if row[1] in (3, 7)]
+    assert drop_unwanted(facts, wanted, "k", max_broadcast_rows=2).count() == len(FACTS)
