@@ -41,7 +41,8 @@ def trip_fare_settlement(spark: SparkSession, data_dir: str, unmatched_dir: str
     trips = read_trips(spark, data_dir)
     newest = fx.latest_deliveries(read_fixture_files(spark, data_dir))
     adjustments = stored(fx.load_json_records(newest), "adjustments")  # so that files are parsed once
-    adjustments.join(trips.select("trip_id"), "trip_id", "left_anti").select(*adjustments.columns).write.parquet(unmatched_dir)
+    known = drop_unwanted(trips.select("trip_id"), adjustments, "trip_id")
+    adjustments.join(known, "trip_id", "left_anti").select(*adjustments.columns).write.parquet(unmatched_dir)
     return settled_trips(trips, adjustments)
 
 
