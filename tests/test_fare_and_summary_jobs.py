@@ -79,6 +79,19 @@ def test_summary_follows_corrections_and_reruns(spark, tmp_dir):
     assert [r.pickup_date for r in touched.collect()] == [date(2026, 10, 4)]
 
 
+def test_summary_rereads_only_arrival_days_with_replaced_trips(spark, tmp_dir):
+    trips = trips_of(spark, [
+        (1, 1, 1, 0.0, 5.0), (2, 1, 2, 0.0, 1.0), (3, 1, 3, 0.0, float("inf")), (3, 1, 4, 0.0, 2.0), (4, 1, 4, 0.0, 3.0),
+    ])
+    day_summary.create_summary(spark, tmp_dir)
+    for day in (1, 2, 3, 4):
+        day_summary.refresh_day(spark, trips, tmp_dir, date(2026, 10, day))
+    last = spark.read.parquet(f"{tmp_dir}/day_totals").where("run = DATE'2026-10-04'")
+    got = sorted((r.arrived.day, r.trip_count, r.total_amount_sum) for r in last.collect())
+    assert got == [(3, 0, None), (4, 2, 5.0)]
+    assert list(map(tuple, day_summary.read_summary(spark, tmp_dir).collect())) == [(date(2026, 10, 1), 4, 11.0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_clean_refresh_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
