@@ -27,16 +27,20 @@ REPORT_SCHEMA = (
 )
 
 
-def contents(rows: DataFrame) -> Row:
-    """What ``rows``, read from files, hold: ``rows``, a ``digest`` of them in any order, ``files`` and ``bytes``.
+def contents(rows: DataFrame, *sums: str) -> Row:
+    """What ``rows``, read whole from Parquet files, hold: ``rows``, a ``digest`` of them in any order, ``files`` and
+    ``bytes``, and the sum of each column in ``sums`` under its name.
 
-    The digest adds up a hash of every row, so nothing but sums per file is shuffled.
+    The digest adds up a hash of every row, and a file counts where its first row is read, so one
+    pass gives it all and nothing but one row of sums a task is shuffled.
     """
     row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns]).cast("decimal(38,0)")
-    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.count("*").alias("n"), F.sum(row_hash).alias("hashes"))
-    return files.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.sum("hashes").alias("digest"),
-        F.count("*").alias("files"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes"),
+    first_in_file = F.col("_metadata.row_index") == 0
+    file_size = F.when(first_in_file, F.col("_metadata.file_size"))
+    return rows.agg(
+        F.count("*").alias("rows"), F.sum(row_hash).alias("digest"),
+        F.count_if(first_in_file).alias("files"), F.coalesce(F.sum(file_size), F.lit(0)).alias("bytes"),
+        *[F.sum(name).alias(name) for name in sums],
     ).first()
 
 
@@ -48,19 +52,21 @@ def merge_arrivals(spark: SparkSession, batch: DataFrame, catalog: str, schema:
 
 
 def compact_files(
-    spark: SparkSession, catalog: str, schema: str, table: str, base_dir: str, file_bytes: int = FILE_BYTES
+    spark: SparkSession, catalog: str, schema: str, table: str, base_dir: str, file_bytes: int = FILE_BYTES,
+    sums: tuple[str, ...] = (),
 ) -> tuple[Row, Row]:
     """Rewrite the table into files of about ``file_bytes``; returns the contents read and those written.
 
-    The table moves to the new files only if they hold the same rows in no more files.
+    The table moves to the new files only if these ``may_replace`` the old ones.  The contents include
+    the sums of the columns in ``sums``, so that a report on the table needs no scan of its own.
     """
     name = cat.qualified_name(catalog, schema, table)
     rows = spark.read.table(name)
-    before = contents(rows)
+    before = contents(rows, *sums)
     version = f"{base_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     rows.coalesce(max(1, min(before.files, ceil(before.bytes / file_bytes)))).write.mode("errorifexists").parquet(version)
-    after = contents(spark.read.schema(rows.schema).parquet(version))
-    if same_rows(before, after) and after.files <= before.files:
+    after = contents(spark.read.schema(rows.schema).parquet(version), *sums)
+    if may_replace(before, after):
         point_table(spark, name, version, rows)
     return before, after
 
@@ -69,6 +75,11 @@ def same_rows(one: Row, other: Row) -> bool:
     return (one.rows, one.digest) == (other.rows, other.digest)
 
 
+def may_replace(before: Row, after: Row) -> bool:
+    """Whether the files written hold the same rows as those read, in no more files."""
+    return same_rows(before, after) and after.files <= before.files
+
+
 def trips_batches_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trips of each month of arrival in order, compact after each, and report on every step."""
     trips = read_trips(spark, data_dir)
@@ -79,8 +90,9 @@ def trips_batches_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for month in arrival_months(trips):
         merge_arrivals(spark, arrivals_in(trips, month), *target, base)
-        before, after = compact_files(spark, *target, base)
-        table = spark.read.table(cat.qualified_name(*target))
-        amount, files = table.agg(F.sum("total_amount")).first()[0], contents(table).files
-        report.append((month, before.rows, after.rows, same_rows(before, after), amount, before.files, files))
+        before, after = compact_files(spark, *target, base, sums=("total_amount",))
+        table = after if may_replace(before, after) else before
+        report.append(
+            (month, before.rows, after.rows, same_rows(before, after), table.total_amount, before.files, table.files)
+        )
     return spark.createDataFrame(report, REPORT_SCHEMA)

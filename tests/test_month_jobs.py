@@ -69,3 +69,25 @@ def test_compaction_joins_files_and_keeps_rows(spark, sf_small, tmp_dir):
     changed = trips.limit(trips.count() - 1)
     changed.write.parquet(f"{tmp_dir}/changed")
     assert not month_merges.same_rows(before, month_merges.contents(spark.read.parquet(f"{tmp_dir}/changed")))
+
+
+def test_compaction_reports_from_the_scans_that_compare_rows(spark, sf_small, monkeypatch):
+    scans = []
+    contents = month_merges.contents
+    monkeypatch.setattr(month_merges, "contents", lambda *args: scans.append(contents(*args)) or scans[-1])
+    report = month_merges.trips_batches_compaction(spark, sf_small).collect()
+    assert len(scans) == 2 * len(report)  # the files read and the files written, once each
+    assert [row.total_amount_sum for row in report] == [scan.total_amount for scan in scans[1::2]]
+
+
+def test_contents_count_files_that_hold_rows(spark, tmp_dir):
+    rows = [(1, 2.0, "a"), (1, 2.0, "a"), (None, None, None), (4, 0.5, "")]
+    frame = spark.createDataFrame(rows, "id bigint, amount double, note string")
+    for part in (frame.where("id = 1"), frame.where("id IS NULL OR id = 4"), frame.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/rows")
+    stored = spark.read.parquet(f"{tmp_dir}/rows")
+    sizes = {r.p: r.s for r in stored.selectExpr("_metadata.file_path p", "_metadata.file_size s").collect()}
+    got = month_merges.contents(stored, "amount")
+    assert (got.rows, got.files, got.bytes, got.amount) == (4, 2, sum(sizes.values()), 4.5)
+    nothing = month_merges.contents(stored.where("id > 4"), "amount")
+    assert tuple(nothing) == (0, None, 0, 0, None)
